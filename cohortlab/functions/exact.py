@@ -10,8 +10,13 @@ exact: with m = 8 they overflow 64 bits once M reaches a few hundred.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _stride_cumsum(c: np.ndarray, stride: int) -> np.ndarray:
@@ -50,3 +55,19 @@ def exact_p_value(n1: int, n2: int, u1: float) -> float:
     total = math.comb(n1 + n2, m)
     tail = int(sum(counts))
     return min(1.0, 2 * tail / total)
+
+
+@F.pandas_udf(T.DoubleType())
+def exact_p_udf(n1: pd.Series, n2: pd.Series, u1: pd.Series) -> pd.Series:
+    """Exact p per summary row; NULL input rows give NULL."""
+    out = []
+    for a, b, u in zip(n1, n2, u1):
+        if pd.isna(a) or pd.isna(b) or pd.isna(u):
+            out.append(None)
+        else:
+            out.append(exact_p_value(int(a), int(b), float(u)))
+    return pd.Series(out, dtype="float64")
+
+
+# Ship this module's code with the UDF, so executors need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

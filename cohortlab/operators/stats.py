@@ -19,13 +19,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortlab.constants import ALPHA, EXACT_MAX_ARM, RESPONSE_VALUES
-from cohortlab.functions.exact import exact_p_value
+from cohortlab.functions.exact import exact_p_udf
 from cohortlab.functions.expressions import erfc, round_half_even
 from cohortlab.operators.sizing import bounded_rows, broadcast_if_small
 
@@ -128,17 +126,6 @@ def _asymptotic(n1: Column, n2: Column, u1: Column, ties: Column):
     return z, p
 
 
-@F.pandas_udf(T.DoubleType())
-def _exact_p_udf(n1: pd.Series, n2: pd.Series, u1: pd.Series) -> pd.Series:
-    out = []
-    for a, b, u in zip(n1, n2, u1):
-        if pd.isna(a) or pd.isna(b) or pd.isna(u):
-            out.append(None)
-        else:
-            out.append(exact_p_value(int(a), int(b), float(u)))
-    return pd.Series(out, dtype="float64")
-
-
 def with_tests(summary: DataFrame, max_exact_arm: int = EXACT_MAX_ARM) -> DataFrame:
     """Add z, the asymptotic p, the chosen method and its p to a rank summary."""
     n1, n2 = F.col("n1"), F.col("n2")
@@ -146,7 +133,7 @@ def with_tests(summary: DataFrame, max_exact_arm: int = EXACT_MAX_ARM) -> DataFr
     z, p_asym = _asymptotic(n1, n2, F.col("u1"), F.col("ties"))
     exact = both & ((n1 <= max_exact_arm) | (n2 <= max_exact_arm)) & (F.col("max_tie") <= 1)
     # The UDF runs for every row, so rows not taking the exact path get NULL input.
-    p_exact = _exact_p_udf(F.when(exact, n1), F.when(exact, n2), F.when(exact, F.col("u1")))
+    p_exact = exact_p_udf(F.when(exact, n1), F.when(exact, n2), F.when(exact, F.col("u1")))
     return (summary.withColumn("z", z).withColumn("p_asymptotic", p_asym)
             .withColumn("method", F.when(exact, F.lit("exact"))
                         .when(both, F.lit("asymptotic")))

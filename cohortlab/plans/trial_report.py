@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators import cohorts, composition, stats
+from cohortlab.operators import approx, cohorts, composition, mixed_model, quality, stats
 from cohortlab.sources.tables import read_trial_tables
 
 
@@ -173,3 +173,37 @@ def row_counts(spark: SparkSession, root: str) -> DataFrame:
             F.lit(name).alias("table_name"), "n_rows")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def approx_arm_medians(spark: SparkSession, root: str) -> DataFrame:
+    _, a = _analysis(spark, root)
+    return approx.approx_arm_medians(cohorts.responder_cohort(a))
+
+
+def approx_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    t, a = _analysis(spark, root)
+    return stats.order_boxes(approx.approx_box_stats(cohorts.responder_cohort(a)), t.populations)
+
+
+def approx_distinct_subjects(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_subjects(_analysis(spark, root)[1])
+
+
+def approx_mann_whitney(spark: SparkSession, root: str) -> DataFrame:
+    t, a = _analysis(spark, root)
+    out = approx.approx_mann_whitney(cohorts.responder_cohort(a), t.populations)
+    return out.orderBy("population_id").drop("population_id")
+
+
+def subject_mixed_model(spark: SparkSession, root: str) -> DataFrame:
+    t, a = _analysis(spark, root)
+    out = mixed_model.subject_mixed_model(cohorts.responder_cohort(a), t.populations)
+    return out.orderBy("population_id").drop("population_id")
+
+
+def constraint_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.constraint_report(read_trial_tables(spark, root))
+
+
+def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_keys(read_trial_tables(spark, root))
