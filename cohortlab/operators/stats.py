@@ -12,6 +12,10 @@ population's value range into about a hundred ordered slices; per-bucket
 totals turned into prefix offsets make the ranks global again. No window
 partition holds a whole population, and no Python code sees fact rows: the
 exact test's UDF receives one summary row per group.
+
+Small derived tables (bucket offsets, per-group quartiles) are joined
+without a broadcast hint: adaptive execution broadcasts them at run time
+from their measured size, without running the upstream plan twice.
 """
 
 from __future__ import annotations
@@ -28,7 +32,6 @@ from cohortlab.functions.expressions import erfc, round_half_even
 from cohortlab.operators.sizing import bounded_rows, broadcast_if_small
 
 MAX_POPULATIONS = 10_000
-MAX_BROADCAST_GROUPS = 200_000
 
 
 # ---------------------------------------------------------------- histogram
@@ -59,7 +62,6 @@ def midranks(hist: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     wb = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         *g, "_bucket", F.coalesce(F.sum("_bucket_rows").over(wb), F.lit(0)).alias("_offset"))
-    offsets = broadcast_if_small(offsets, MAX_BROADCAST_GROUPS)
     wv = Window.partitionBy(*g, "_bucket").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = h.withColumn("_cum", F.sum("k").over(wv))
@@ -296,7 +298,7 @@ def box_stats(cohort: DataFrame, keys: Sequence[str] = ("population", "response"
     """
     keys = list(keys)
     values = _scaled(cohort, keys, value_col)
-    bounds = broadcast_if_small(_box_bounds(values, keys, approx_accuracy), MAX_BROADCAST_GROUPS)
+    bounds = _box_bounds(values, keys, approx_accuracy)
     s = F.col("s").cast("double")
     joined = _join_on(values, bounds, keys)
     agg = joined.groupBy(*keys).agg(
@@ -323,8 +325,7 @@ def box_outliers(cohort: DataFrame, keys: Sequence[str] = ("population", "respon
     keys = list(keys)
     rows = cohort.where(F.col(value_col).isNotNull()).select(
         *row_cols, *keys, value_col, F.round(F.col(value_col) * BOX_SCALE).cast("long").alias("s"))
-    bounds = broadcast_if_small(_box_bounds(rows.select(*keys, "s"), keys, None),
-                                MAX_BROADCAST_GROUPS)
+    bounds = _box_bounds(rows.select(*keys, "s"), keys, None)
     s = F.col("s").cast("double")
     side = F.when(s < F.col("lo_fence"), F.lit("low")).when(s > F.col("hi_fence"), F.lit("high"))
     return (_join_on(rows, bounds, keys).withColumn("side", side)
