@@ -92,6 +92,10 @@ def first_match(conditions: list[tuple[str, Column]]) -> Column:
 
 
 def array_of_names(flags: list[tuple[str, Column]]) -> Column:
-    """Array of the names whose flag is true, in list order; empty, never NULL."""
-    items = F.array(*[F.when(flag, F.lit(name)) for name, flag in flags])
-    return F.filter(items, lambda v: v.isNotNull())
+    """Array of the names whose flag is true, in list order; empty, never NULL.
+
+    Built with concat_ws (which skips NULLs) and split rather than a lambda
+    filter, so it stays inside generated code. Names must not contain commas.
+    """
+    joined = F.concat_ws(",", *[F.when(flag, F.lit(name)) for name, flag in flags])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
