@@ -11,7 +11,7 @@ rows; adaptive execution splits the hot QC subject's partition there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.expressions import percent_of
@@ -69,17 +69,30 @@ def sample_metadata(projects: DataFrame, subjects: DataFrame, samples: DataFrame
 
 
 def frequencies_with_metadata(projects: DataFrame, subjects: DataFrame, samples: DataFrame,
-                              populations: DataFrame, counts: DataFrame) -> DataFrame:
-    """The analysis table: every relative-frequency row with its sample's attributes."""
-    freq = relative_frequencies(counts, populations)
+                              populations: DataFrame, counts: DataFrame,
+                              sample_filter: Column | None = None) -> DataFrame:
+    """The analysis table: every relative-frequency row with its sample's attributes.
+
+    sample_filter, a predicate on sample metadata columns (a cohort), is
+    applied to the metadata first; the count rows are then reduced to the
+    matching samples with a semi join before the totals window. A sample's
+    total depends on its own rows only, so this changes no value, and the
+    reduction runs before the fact shuffle (map-side when the cohort's
+    samples are broadcast, or through a runtime bloom filter otherwise).
+    """
     meta = sample_metadata(projects, subjects, samples)
+    if sample_filter is not None:
+        meta = meta.where(sample_filter)
+        counts = counts.join(meta.select(F.col("sample").alias("sample_id")), "sample_id",
+                             "left_semi")
+    freq = relative_frequencies(counts, populations)
     return freq.join(meta, "sample", "inner").select(*ANALYSIS_COLUMNS)
 
 
-def analysis_table(tables) -> DataFrame:
+def analysis_table(tables, sample_filter: Column | None = None) -> DataFrame:
     """frequencies_with_metadata over a TrialTables bundle."""
     return frequencies_with_metadata(tables.projects, tables.subjects, tables.samples,
-                                     tables.populations, tables.counts)
+                                     tables.populations, tables.counts, sample_filter)
 
 
 def sample_ids(counts: DataFrame, populations: DataFrame) -> DataFrame:

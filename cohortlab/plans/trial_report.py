@@ -11,13 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.constants import (BASELINE_COHORT, MEAN_COUNT_COHORT, RESPONDER_COHORT,
+                                 RESPONSE_VALUES)
 from cohortlab.operators import approx, cohorts, composition, mixed_model, quality, stats
 from cohortlab.sources.tables import read_trial_tables
 
 
-def _analysis(spark: SparkSession, root: str):
+def _analysis(spark: SparkSession, root: str, **cohort_spec):
+    """Stored tables and the analysis table, reduced early to a metadata cohort if given."""
     tables = read_trial_tables(spark, root)
-    return tables, composition.analysis_table(tables)
+    where = cohorts.criteria(**cohort_spec) if cohort_spec else None
+    return tables, composition.analysis_table(tables, where)
+
+
+def _responders(spark: SparkSession, root: str):
+    """Stored tables and the responder cohort rows."""
+    spec = dict(RESPONDER_COHORT, response=list(RESPONSE_VALUES))
+    tables, a = _analysis(spark, root, **spec)
+    return tables, cohorts.responder_cohort(a)
+
+
+def _baseline(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.baseline_cohort(_analysis(spark, root, **BASELINE_COHORT)[1])
 
 
 def relative_frequencies(spark: SparkSession, root: str) -> DataFrame:
@@ -51,30 +66,31 @@ def frequencies_for_samples(spark: SparkSession, root: str, picked: DataFrame |
 
 
 def responder_cohort(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.responder_cohort(_analysis(spark, root)[1]).orderBy("sample", "population")
+    return _responders(spark, root)[1].orderBy("sample", "population")
 
 
 def baseline_cohort(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.baseline_cohort(_analysis(spark, root)[1]).orderBy("sample")
+    return _baseline(spark, root).orderBy("sample")
 
 
 def samples_per_project(spark: SparkSession, root: str) -> DataFrame:
-    base = cohorts.baseline_cohort(_analysis(spark, root)[1])
+    base = _baseline(spark, root)
     return cohorts.samples_per_project(base).orderBy("project")
 
 
 def subjects_by_response(spark: SparkSession, root: str) -> DataFrame:
-    base = cohorts.baseline_cohort(_analysis(spark, root)[1])
+    base = _baseline(spark, root)
     return cohorts.subjects_by_response(base).orderBy(F.desc("n_subjects"), "response")
 
 
 def subjects_by_sex(spark: SparkSession, root: str) -> DataFrame:
-    base = cohorts.baseline_cohort(_analysis(spark, root)[1])
+    base = _baseline(spark, root)
     return cohorts.subjects_by_sex(base).orderBy(F.desc("n_subjects"), "sex")
 
 
 def cohort_mean_count(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_mean_count(_analysis(spark, root)[1])
+    meta_spec = {k: v for k, v in MEAN_COUNT_COHORT.items() if k != "population"}
+    return cohorts.cohort_mean_count(_analysis(spark, root, **meta_spec)[1])
 
 
 def cohort_mean_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -90,70 +106,68 @@ def cohort_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def midranks(spark: SparkSession, root: str) -> DataFrame:
-    cohort = cohorts.responder_cohort(_analysis(spark, root)[1])
-    return stats.midrank_table(cohort).orderBy("population", "percentage")
+    return stats.midrank_table(_responders(spark, root)[1]).orderBy("population", "percentage")
 
 
 def mann_whitney(spark: SparkSession, root: str) -> DataFrame:
-    t, a = _analysis(spark, root)
-    out = stats.mann_whitney(cohorts.responder_cohort(a), t.populations)
+    t, c = _responders(spark, root)
+    out = stats.mann_whitney(c, t.populations)
     return out.orderBy("population_id").drop("population_id")
 
 
 def mann_whitney_exact(spark: SparkSession, root: str) -> DataFrame:
-    t, a = _analysis(spark, root)
-    out = stats.mann_whitney_exact(cohorts.responder_cohort(a), t.populations)
+    t, c = _responders(spark, root)
+    out = stats.mann_whitney_exact(c, t.populations)
     return out.orderBy("population_id").drop("population_id")
 
 
 def compare_responders(spark: SparkSession, root: str) -> DataFrame:
-    t, a = _analysis(spark, root)
-    out = stats.compare_arms(cohorts.responder_cohort(a), t.populations)
+    t, c = _responders(spark, root)
+    out = stats.compare_arms(c, t.populations)
     return stats.order_comparison(out).drop("population_id")
 
 
 def significant_populations(spark: SparkSession, root: str) -> DataFrame:
-    t, a = _analysis(spark, root)
-    out = stats.significant_rows(stats.compare_arms(cohorts.responder_cohort(a), t.populations))
+    t, c = _responders(spark, root)
+    out = stats.significant_rows(stats.compare_arms(c, t.populations))
     return stats.order_comparison(out).drop("population_id")
 
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
-    t, a = _analysis(spark, root)
-    return stats.order_boxes(stats.box_stats(cohorts.responder_cohort(a)), t.populations)
+    t, c = _responders(spark, root)
+    return stats.order_boxes(stats.box_stats(c), t.populations)
 
 
 def box_outliers(spark: SparkSession, root: str) -> DataFrame:
-    _, a = _analysis(spark, root)
-    return stats.box_outliers(cohorts.responder_cohort(a)).select(
+    _, c = _responders(spark, root)
+    return stats.box_outliers(c).select(
         "sample", "subject", "population", "response", "percentage", "side")
 
 
 def compare_by_timepoint(spark: SparkSession, root: str) -> DataFrame:
-    t, a = _analysis(spark, root)
+    t, c = _responders(spark, root)
     g = ["time_from_treatment_start"]
-    out = stats.compare_arms(cohorts.responder_cohort(a), t.populations, group_cols=g)
+    out = stats.compare_arms(c, t.populations, group_cols=g)
     return stats.order_comparison(out, g).drop("population_id")
 
 
 def compare_by_project(spark: SparkSession, root: str) -> DataFrame:
-    t, a = _analysis(spark, root)
+    t, c = _responders(spark, root)
     g = ["project"]
-    out = stats.compare_arms(cohorts.responder_cohort(a), t.populations, group_cols=g)
+    out = stats.compare_arms(c, t.populations, group_cols=g)
     return stats.order_comparison(out, g).drop("population_id")
 
 
 def compare_all_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    t, a = _analysis(spark, root)
+    t, rows = _analysis(spark, root, response=list(RESPONSE_VALUES))
     g = ["condition", "treatment", "sample_type"]
-    rows = a.where(F.col("response").isin("yes", "no"))
     return stats.compare_arms(rows, t.populations, group_cols=g).drop("population_id")
 
 
 def subject_level_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Comparison with the subject as the unit: each subject's mean percentage per population."""
-    t, a = _analysis(spark, root)
-    per_subject = (cohorts.responder_cohort(a).where(F.col("percentage").isNotNull())
+    t, c = _responders(spark, root)
+    per_subject = (c.where(F.col("percentage").isNotNull())
                    .groupBy("subject", "response", "population")
                    .agg(F.avg("percentage").alias("subject_mean")))
     out = stats.compare_arms(per_subject, t.populations, value_col="subject_mean")
@@ -162,11 +176,11 @@ def subject_level_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each stored table and of the two main derived results."""
-    t, a = _analysis(spark, root)
+    t = read_trial_tables(spark, root)
     parts = [(name, df) for name, df in t.as_dict().items()]
     parts.append(("relative_frequencies",
                   composition.relative_frequencies(t.counts, t.populations)))
-    parts.append(("baseline_cohort", cohorts.baseline_cohort(a)))
+    parts.append(("baseline_cohort", _baseline(spark, root)))
     out = None
     for name, df in parts:
         one = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
@@ -176,13 +190,12 @@ def row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_arm_medians(spark: SparkSession, root: str) -> DataFrame:
-    _, a = _analysis(spark, root)
-    return approx.approx_arm_medians(cohorts.responder_cohort(a))
+    return approx.approx_arm_medians(_responders(spark, root)[1])
 
 
 def approx_box_stats(spark: SparkSession, root: str) -> DataFrame:
-    t, a = _analysis(spark, root)
-    return stats.order_boxes(approx.approx_box_stats(cohorts.responder_cohort(a)), t.populations)
+    t, c = _responders(spark, root)
+    return stats.order_boxes(approx.approx_box_stats(c), t.populations)
 
 
 def approx_distinct_subjects(spark: SparkSession, root: str) -> DataFrame:
@@ -190,14 +203,14 @@ def approx_distinct_subjects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_mann_whitney(spark: SparkSession, root: str) -> DataFrame:
-    t, a = _analysis(spark, root)
-    out = approx.approx_mann_whitney(cohorts.responder_cohort(a), t.populations)
+    t, c = _responders(spark, root)
+    out = approx.approx_mann_whitney(c, t.populations)
     return out.orderBy("population_id").drop("population_id")
 
 
 def subject_mixed_model(spark: SparkSession, root: str) -> DataFrame:
-    t, a = _analysis(spark, root)
-    out = mixed_model.subject_mixed_model(cohorts.responder_cohort(a), t.populations)
+    t, c = _responders(spark, root)
+    out = mixed_model.subject_mixed_model(c, t.populations)
     return out.orderBy("population_id").drop("population_id")
 
 
