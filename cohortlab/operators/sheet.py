@@ -47,27 +47,33 @@ def parse_rows(sheet: DataFrame) -> DataFrame:
     """Parsed sheet rows plus `_negative` (count columns whose number is below zero).
 
     Absent sheet columns read as NULL so the other checks still run; the
-    quality report names them.
+    quality report names them. The parse is staged (clean text, then the
+    exact decimal value, then the whole number and the flags) so that every
+    field is matched and converted once per row.
     """
-    cleaned = {c: null_tokens(_text(sheet, c)) for c in SHEET_COLUMNS}
+    keep = [F.col("source_file"), F.col("line_no").cast("long").alias("line_no"),
+            F.col("landed_at")]
+    cleaned = sheet.select(*keep, *[null_tokens(_text(sheet, c)).alias(f"_t_{c}")
+                                    for c in SHEET_COLUMNS])
+    decimals = cleaned.select(
+        "*", *[decimal_value(F.col(f"_t_{c}")).alias(f"_d_{c}") for c in NUMERIC_COLUMNS])
     out = []
     bad = []
     negative = []
     for c in SHEET_COLUMNS:
-        v = cleaned[c]
         if c in NUMERIC_COLUMNS:
-            dec = decimal_value(v)
-            parsed = dec.try_cast("long")
-            out.append(parsed.alias(c))
-            bad.append((c, v.isNotNull() & parsed.isNull()))
-            if c in POPULATIONS:
-                negative.append((c, dec < 0))
+            out.append(F.col(f"_d_{c}").try_cast("long").alias(c))
         else:
-            out.append(v.alias(c))
-    return sheet.select(
-        F.col("source_file"), F.col("line_no").cast("long").alias("line_no"), *out,
-        F.col("landed_at"), array_of_names(bad).alias("bad_fields"),
-        array_of_names(negative).alias("_negative"))
+            out.append(F.col(f"_t_{c}").alias(c))
+    typed = decimals.select("*", *out)
+    for c in NUMERIC_COLUMNS:
+        bad.append((c, F.col(f"_t_{c}").isNotNull() & F.col(c).isNull()))
+        if c in POPULATIONS:
+            negative.append((c, F.col(f"_d_{c}") < 0))
+    # bad_fields lists fields in sheet column order; NUMERIC_COLUMNS follows it.
+    return typed.select(
+        "source_file", "line_no", *SHEET_COLUMNS, "landed_at",
+        array_of_names(bad).alias("bad_fields"), array_of_names(negative).alias("_negative"))
 
 
 def parse_count_sheet(sheet: DataFrame) -> DataFrame:
