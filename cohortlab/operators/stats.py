@@ -30,12 +30,24 @@ from cohortlab.constants import ALPHA, EXACT_MAX_ARM, RESPONSE_VALUES
 from cohortlab.functions.exact import exact_p_udf
 from cohortlab.functions.expressions import erfc, round_half_even
 from cohortlab.operators.sizing import bounded_rows, broadcast_if_small
+from cohortlab.session import checkpoint_root
 
 MAX_POPULATIONS = 10_000
 
 
 # ---------------------------------------------------------------- histogram
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of a bounded intermediate into the shared checkpoint folder.
+
+    The histograms feed several aggregates; checkpointing them computes the
+    fact-sized plan below exactly once and cuts the lineage, so a lost
+    executor costs a re-read of a small table, not a recompute from the scans.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def arm_histogram(df: DataFrame, group_cols: Sequence[str], value_col: str = "percentage",
                   arm_col: str = "response", arms: Sequence[str] = RESPONSE_VALUES) -> DataFrame:
     """(groups..., value, n_a, n_b) over the rows of the two arms; NULL values kept.
@@ -187,8 +199,9 @@ def mann_whitney(cohort: DataFrame, populations: DataFrame, value_col: str = "pe
                  arm_col: str = "response", arms: Sequence[str] = RESPONSE_VALUES,
                  group_cols: Sequence[str] = ()) -> DataFrame:
     """Normal-approximation Mann-Whitney per population (and optional groups)."""
-    hist = arm_histogram(cohort, list(group_cols) + ["population"], value_col, arm_col, arms)
-    groups = cohort.select(*group_cols).distinct() if group_cols else None
+    hist = materialize(arm_histogram(cohort, list(group_cols) + ["population"], value_col,
+                                     arm_col, arms))
+    groups = hist.select(*group_cols).distinct() if group_cols else None
     s = _summaries(hist, group_cols, population_frame(populations), groups)
     has = (F.col("n1") > 0) & (F.col("n2") > 0)
     return s.select(*group_cols, "population", "n1", "n2",
@@ -200,8 +213,9 @@ def mann_whitney_exact(cohort: DataFrame, populations: DataFrame, value_col: str
                        arm_col: str = "response", arms: Sequence[str] = RESPONSE_VALUES,
                        group_cols: Sequence[str] = ()) -> DataFrame:
     """Mann-Whitney p with the exact distribution for a small, tie-free arm."""
-    hist = arm_histogram(cohort, list(group_cols) + ["population"], value_col, arm_col, arms)
-    groups = cohort.select(*group_cols).distinct() if group_cols else None
+    hist = materialize(arm_histogram(cohort, list(group_cols) + ["population"], value_col,
+                                     arm_col, arms))
+    groups = hist.select(*group_cols).distinct() if group_cols else None
     s = _summaries(hist, group_cols, population_frame(populations), groups)
     has = (F.col("n1") > 0) & (F.col("n2") > 0)
     return s.select(*group_cols, "population", "n1", "n2",
@@ -241,10 +255,9 @@ def compare_arms(cohort: DataFrame, populations: DataFrame, group_cols: Sequence
     makes p NULL and significance false. Every declared population appears for
     every group present in the cohort.
     """
-    hist = arm_histogram(cohort, list(group_cols) + ["population"], value_col, arm_col, arms)
-    groups = cohort.where(F.col(arm_col).isin(*arms)).select(*group_cols).distinct() \
-        if group_cols else None
-    return compare_from_histogram(hist, populations, group_cols, alpha, groups)
+    hist = materialize(arm_histogram(cohort, list(group_cols) + ["population"], value_col,
+                                     arm_col, arms))
+    return compare_from_histogram(hist, populations, group_cols, alpha)
 
 
 def order_comparison(df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -262,10 +275,14 @@ def significant_rows(comparison: DataFrame) -> DataFrame:
 BOX_SCALE = 10_000.0
 
 
-def _box_bounds(values: DataFrame, keys: Sequence[str], approx_accuracy: int | None):
-    """Quartiles and fences per group on scaled whole values (exact in doubles)."""
+def _box_bounds(hist: DataFrame, values: DataFrame | None, keys: Sequence[str],
+                approx_accuracy: int | None):
+    """Quartiles and fences per group on scaled whole values (exact in doubles).
+
+    Exact quartiles come from the value histogram; sketched ones from the
+    values themselves (the sketch takes no frequencies).
+    """
     if approx_accuracy is None:
-        hist = values.groupBy(*keys, "s").agg(F.count(F.lit(1)).alias("k"))
         q = hist.groupBy(*keys).agg(
             F.sum("k").cast("long").alias("n"),
             F.percentile(F.col("s"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
@@ -287,24 +304,32 @@ def _scaled(cohort: DataFrame, keys: Sequence[str], value_col: str) -> DataFrame
             .select(*keys, F.round(F.col(value_col) * BOX_SCALE).cast("long").alias("s")))
 
 
+def _scaled_histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*keys, "s").agg(F.count(F.lit(1)).alias("k"))
+
+
 def box_stats(cohort: DataFrame, keys: Sequence[str] = ("population", "response"),
               value_col: str = "percentage", approx_accuracy: int | None = None) -> DataFrame:
     """Quartiles, Tukey whiskers (1.5 IQR) and outlier counts per group.
 
     Values are scaled to whole numbers (percentages carry 4 decimals), so the
     interpolated quartiles and the fences are exact and comparisons at the
-    fence are decided exactly. With approx_accuracy the quartiles come from a
-    bounded-memory sketch, while whiskers and outliers stay exact on the data.
+    fence are decided exactly. Everything is computed from a histogram of the
+    scaled values, which is bounded by the distinct values per group. With
+    approx_accuracy the quartiles come from a bounded-memory sketch of the
+    values, while whiskers and outliers stay exact.
     """
     keys = list(keys)
     values = _scaled(cohort, keys, value_col)
-    bounds = _box_bounds(values, keys, approx_accuracy)
+    hist = materialize(_scaled_histogram(values, keys))
+    bounds = _box_bounds(hist, values, keys, approx_accuracy)
     s = F.col("s").cast("double")
-    joined = _join_on(values, bounds, keys)
+    joined = _join_on(hist, bounds, keys)
+    beyond = (s < F.col("lo_fence")) | (s > F.col("hi_fence"))
     agg = joined.groupBy(*keys).agg(
         F.max(F.when(s <= F.col("hi_fence"), s)).alias("_hi"),
         F.min(F.when(s >= F.col("lo_fence"), s)).alias("_lo"),
-        F.count_if((s < F.col("lo_fence")) | (s > F.col("hi_fence"))).alias("n_outliers"))
+        F.coalesce(F.sum(F.when(beyond, F.col("k"))), F.lit(0)).cast("long").alias("n_outliers"))
     out = _join_on(bounds, agg, keys)
     return out.select(
         *keys, "n", (F.col("q1") / BOX_SCALE).alias("q1"), (F.col("med") / BOX_SCALE).alias("median"),
@@ -321,11 +346,14 @@ def box_outliers(cohort: DataFrame, keys: Sequence[str] = ("population", "respon
 
     A value is beyond the upper whisker exactly when it exceeds Q3 + 1.5 IQR
     (the whisker is the largest value within that fence), and likewise below.
+    The fences come from the checkpointed value histogram; the rows are then
+    read once and joined to the per-group fences.
     """
     keys = list(keys)
     rows = cohort.where(F.col(value_col).isNotNull()).select(
         *row_cols, *keys, value_col, F.round(F.col(value_col) * BOX_SCALE).cast("long").alias("s"))
-    bounds = _box_bounds(rows.select(*keys, "s"), keys, None)
+    hist = materialize(_scaled_histogram(rows.select(*keys, "s"), keys))
+    bounds = _box_bounds(hist, None, keys, None)
     s = F.col("s").cast("double")
     side = F.when(s < F.col("lo_fence"), F.lit("low")).when(s > F.col("hi_fence"), F.lit("high"))
     return (_join_on(rows, bounds, keys).withColumn("side", side)
