@@ -7,8 +7,8 @@ histogram is bounded whatever the input size, and every statistic is an
 aggregate over it.
 
 Ranks: a running sum of value counts gives each value's midrank. The window
-is partitioned by (groups, bucket), where bucket = floor(value) splits each
-population's value range into about a hundred ordered slices; per-bucket
+is partitioned by (groups, bucket), where bucket = floor(value / 0.01) splits
+each population's value range into ordered slices; per-bucket
 totals turned into prefix offsets make the ranks global again. No window
 partition holds a whole population, and no Python code sees fact rows: the
 exact test's UDF receives one summary row per group.
@@ -61,27 +61,33 @@ def arm_histogram(df: DataFrame, group_cols: Sequence[str], value_col: str = "pe
             .agg(F.count_if(arm == a).alias("n_a"), F.count_if(arm == b).alias("n_b")))
 
 
+BUCKET_WIDTH = 0.01
+
+
 def midranks(hist: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Add `k` (rows with the value) and `midrank` to the non-NULL histogram rows.
+    """Add `k` (rows with the value) and `midrank` to the histogram rows.
 
-    midrank = (rows below the value) + (k + 1) / 2 in the pooled, per-group order.
+    midrank = (rows below the value) + (k + 1) / 2 in the pooled, per-group
+    order; rows with a NULL value are kept with a NULL midrank. Values are cut
+    into ordered buckets of width 0.01; each bucket is ranked by its own window
+    partition and shifted by the rows of all lower buckets of its group.
     """
     g = list(group_cols)
-    h = (hist.where(F.col("value").isNotNull())
-         .withColumn("k", F.col("n_a") + F.col("n_b"))
-         .withColumn("_bucket", F.floor(F.col("value")).cast("long")))
+    h = (hist.withColumn("k", F.col("n_a") + F.col("n_b"))
+         .withColumn("_bucket", F.floor(F.col("value") / F.lit(BUCKET_WIDTH)).cast("long")))
     per_bucket = h.groupBy(*g, "_bucket").agg(F.sum("k").alias("_bucket_rows"))
-    wb = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    wb = Window.partitionBy(*g).orderBy(F.asc_nulls_last("_bucket")).rowsBetween(
+        Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         *g, "_bucket", F.coalesce(F.sum("_bucket_rows").over(wb), F.lit(0)).alias("_offset"))
     wv = Window.partitionBy(*g, "_bucket").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = h.withColumn("_cum", F.sum("k").over(wv))
     ranked = _join_on(ranked, offsets, g + ["_bucket"])
-    return (ranked.withColumn(
-        "midrank",
-        (F.col("_offset") + F.col("_cum")).cast("double") - (F.col("k") - 1).cast("double") / 2.0)
-        .drop("_bucket", "_cum", "_offset"))
+    midrank = (F.col("_offset") + F.col("_cum")).cast("double") \
+        - (F.col("k") - 1).cast("double") / 2.0
+    return (ranked.withColumn("midrank", F.when(F.col("value").isNotNull(), midrank))
+            .drop("_bucket", "_cum", "_offset"))
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"):
@@ -105,26 +111,25 @@ def rank_summary(hist: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Per group: arm sizes, U1, tie term, largest tie and exact arm medians.
 
     rows_a/rows_b count every row of the arm, NULL values included; n1/n2 count
-    the non-NULL values the test uses.
+    the non-NULL values the test uses. One aggregate over the ranked histogram,
+    which the rank window already partitions by group.
     """
     g = list(group_cols)
-    sizes = hist.groupBy(*g).agg(
-        F.sum("n_a").cast("long").alias("rows_a"), F.sum("n_b").cast("long").alias("rows_b"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n_a") + F.col("n_b")).otherwise(0))
-        .cast("long").alias("null_rows"))
     ranked = midranks(hist, g)
+    present = F.col("value").isNotNull()
     kd = F.col("k").cast("double")
-    tests = ranked.groupBy(*g).agg(
-        F.sum("n_a").cast("long").alias("n1"), F.sum("n_b").cast("long").alias("n2"),
+    out = ranked.groupBy(*g).agg(
+        F.sum("n_a").cast("long").alias("rows_a"), F.sum("n_b").cast("long").alias("rows_b"),
+        F.sum(F.when(~present, F.col("k")).otherwise(0)).cast("long").alias("null_rows"),
+        F.sum(F.when(present, F.col("n_a")).otherwise(0)).cast("long").alias("n1"),
+        F.sum(F.when(present, F.col("n_b")).otherwise(0)).cast("long").alias("n2"),
         F.sum(F.col("n_a").cast("double") * F.col("midrank")).alias("_r1"),
-        F.sum(kd * kd * kd - kd).alias("ties"),
-        F.max("k").alias("max_tie"),
+        F.sum(F.when(present, kd * kd * kd - kd)).alias("ties"),
+        F.max(F.when(present, F.col("k"))).alias("max_tie"),
         F.percentile(F.col("value"), F.lit(0.5), F.col("n_a")).alias("median_a"),
         F.percentile(F.col("value"), F.lit(0.5), F.col("n_b")).alias("median_b"))
-    n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
-    tests = tests.withColumn("u1", F.col("_r1") - n1 * (n1 + 1) / 2.0).drop("_r1")
-    out = _join_on(sizes, tests, g, "left")
-    return out.fillna(0, subset=["n1", "n2"])
+    n1 = F.col("n1").cast("double")
+    return out.withColumn("u1", F.col("_r1") - n1 * (n1 + 1) / 2.0).drop("_r1")
 
 
 def _asymptotic(n1: Column, n2: Column, u1: Column, ties: Column):
@@ -190,7 +195,7 @@ def midrank_table(cohort: DataFrame, value_col: str = "percentage", arm_col: str
                   arms: Sequence[str] = RESPONSE_VALUES) -> DataFrame:
     """One row per (population, distinct value): arm counts and pooled midrank."""
     hist = arm_histogram(cohort, ["population"], value_col, arm_col, arms)
-    return midranks(hist, ["population"]).select(
+    return midranks(hist, ["population"]).where(F.col("value").isNotNull()).select(
         "population", F.col("value").alias(value_col), F.col("n_a").alias("n_yes"),
         F.col("n_b").alias("n_no"), "midrank")
 
