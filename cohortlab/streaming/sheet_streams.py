@@ -7,22 +7,23 @@ never overrides a newer delivery), and sink their updates through
 foreachBatch into per-batch folders.
 
 Exactly-once: every query has a checkpoint; a re-run batch after a failure
-gets the same batch id and overwrites its own folder, so a restart neither
-loses nor repeats rows. Readers merge the per-batch folders on read.
+gets the same batch id and overwrites its own folder (and reads only what
+earlier batches wrote), so a restart neither loses nor repeats rows.
+Readers merge the per-batch folders on read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.constants import POPULATIONS
 from cohortlab.functions.expressions import percent_of
-from cohortlab.operators import sheet
-from cohortlab.plans.sheet_jobs import sheet_comparison_rows
+from cohortlab.operators import cohorts, sheet, stats
+from cohortlab.plans.sheet_jobs import populations_frame, sheet_frequencies
 from cohortlab.sources import files
 
 BATCH_COLUMN = "batch_id"
@@ -41,9 +42,7 @@ class BatchLog:
     def read(self) -> DataFrame:
         """All rows with their batch id; empty (with the schema) before any batch."""
         if not files.list_dirs(self.spark, self.path):
-            schema = T._parse_datatype_string(self.schema) if isinstance(self.schema, str) \
-                else self.schema
-            empty = self.spark.createDataFrame([], schema)
+            empty = self.spark.createDataFrame([], self.schema)
             return empty.withColumn(BATCH_COLUMN, F.lit(None).cast("long"))
         return self.spark.read.parquet(self.path)
 
@@ -57,6 +56,71 @@ class BatchLog:
                 .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
+class BucketedCurrent:
+    """The current row of each sample, kept as hash buckets rewritten only where samples change.
+
+    Layout: path/batch_id=N/bucket=B/ holds the full current content of bucket
+    B as of micro-batch N. A batch reads the latest folder of each bucket its
+    keys fall in, merges its rows, and writes those buckets under its own batch
+    id, so its cost follows the buckets it touches, not the whole table, and a
+    replayed batch overwrites exactly what it wrote before.
+    """
+
+    key = "sample"
+
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 64):
+        self.spark, self.path, self.n_buckets = spark, path.rstrip("/"), int(n_buckets)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.n_buckets)).cast("int")
+
+    def _latest_folders(self, before: int | None = None) -> dict[int, str]:
+        latest: dict[int, tuple[int, str]] = {}
+        for name in files.list_dirs(self.spark, self.path):
+            if not name.startswith(f"{BATCH_COLUMN}="):
+                continue
+            batch = int(name.split("=", 1)[1])
+            if before is not None and batch >= before:
+                continue
+            for sub in files.list_dirs(self.spark, f"{self.path}/{name}"):
+                if sub.startswith("bucket="):
+                    b = int(sub.split("=", 1)[1])
+                    if b not in latest or latest[b][0] < batch:
+                        latest[b] = (batch, f"{self.path}/{name}/{sub}")
+        return {b: p for b, (_, p) in latest.items()}
+
+    def _read(self, folders: list[str], schema: T.StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def upsert(self, updates: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Merge updates; return (replaced rows, new rows) of the keys they touch."""
+        schema = updates.schema
+        cols = updates.columns
+        tagged = updates.withColumn("bucket", self._bucket())
+        touched = [int(r[0]) for r in tagged.select("bucket").distinct().collect()]
+        folders = self._latest_folders(before=int(batch_id))
+        old = self._read([folders[b] for b in touched if b in folders], schema)
+        merged = sheet.latest_per_sample(old.unionByName(updates), cols)
+        out = f"{self.path}/{BATCH_COLUMN}={int(batch_id)}"
+        if touched:
+            merged.withColumn("bucket", self._bucket()).write.mode("overwrite") \
+                .partitionBy("bucket").parquet(out)
+        keys = updates.select(self.key).distinct()
+        written = self._read([f"{out}/bucket={b}" for b in touched], schema) if touched \
+            else self.spark.createDataFrame([], schema)
+        replaced = old.join(keys, self.key, "left_semi")
+        current = written.join(keys, self.key, "left_semi")
+        return replaced, current
+
+    def read(self, schema: T.StructType | str) -> DataFrame:
+        """The current rows: the latest folder of every bucket."""
+        if isinstance(schema, str):
+            schema = self.spark.createDataFrame([], schema).schema
+        return self._read(sorted(self._latest_folders().values()), schema)
+
+
 def sheet_stream(spark: SparkSession, source: str, schema: T.StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of sheet rows from landed Parquet files (a folder or a glob).
@@ -97,26 +161,42 @@ FREQ_SCHEMA = ("sample string, population string, count bigint, total_count bigi
                "percentage double, landed_at timestamp_ntz, source_file string, line_no bigint")
 
 
+HIST_SCHEMA = "population string, value double, n_a bigint, n_b bigint"
+COMPARISON_SCHEMA = ("population string, n_responders bigint, n_non_responders bigint, "
+                     "median_responder double, median_non_responder double, p_value double, "
+                     "significant boolean, population_id bigint")
+
+
+def cohort_histogram(rows: DataFrame, sign: int = 1) -> DataFrame:
+    """Responder-cohort value histogram of current sheet rows, counts multiplied by sign."""
+    cohort = cohorts.responder_cohort(sheet_frequencies(rows))
+    hist = stats.arm_histogram(cohort, ["population"])
+    return hist.select("population", "value", (F.col("n_a") * sign).alias("n_a"),
+                       (F.col("n_b") * sign).alias("n_b"))
+
+
 class SheetIngest:
     """Quarantine failing rows and keep each sample's latest passing row current.
 
     Row rules are those of the batch quarantine except the subject-conflict
     check, which needs every row of a subject and so cannot be decided on
-    arrival.
+    arrival. The latest row per sample lives in Spark's state store; each
+    micro-batch's changed samples are merged into a bucketed current table,
+    and the responder comparison is kept as a histogram updated by deltas
+    (new rows added, replaced rows removed), so a batch costs the buckets and
+    histogram it touches rather than a recompute over every sample.
     """
 
     def __init__(self, spark: SparkSession, source: str, work_dir: str,
-                 schema: T.StructType | None = None, max_files_per_trigger: int | None = None):
+                 schema: T.StructType | None = None, max_files_per_trigger: int | None = None,
+                 n_buckets: int = 64):
         self.spark, self.source, self.work = spark, source, work_dir.rstrip("/")
         self.schema, self.max_files = schema, max_files_per_trigger
-        self.current_log = BatchLog(spark, f"{self.work}/current", CURRENT_SCHEMA)
+        self.current = BucketedCurrent(spark, f"{self.work}/current", n_buckets)
         self.quarantine_log = BatchLog(spark, f"{self.work}/quarantine", QUARANTINE_SCHEMA)
         self.freq_log = BatchLog(spark, f"{self.work}/frequencies", FREQ_SCHEMA)
-        self.comparison_log = BatchLog(
-            spark, f"{self.work}/comparison",
-            "population string, n_responders bigint, n_non_responders bigint, "
-            "median_responder double, median_non_responder double, p_value double, "
-            "significant boolean, population_id bigint")
+        self.hist_log = BatchLog(spark, f"{self.work}/histogram", HIST_SCHEMA)
+        self.comparison_log = BatchLog(spark, f"{self.work}/comparison", COMPARISON_SCHEMA)
 
     def _tagged(self) -> DataFrame:
         raw = sheet_stream(self.spark, self.source, self.schema, self.max_files)
@@ -132,11 +212,16 @@ class SheetIngest:
         latest = sheet.latest_per_sample(good)
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
-            self.current_log.write(batch, batch_id)
+            replaced, current = self.current.upsert(batch, batch_id)
             if frequencies:
-                self.freq_log.write(_frequency_rows(batch), batch_id)
+                self.freq_log.write(_frequency_rows(current), batch_id)
             if comparison:
-                self.comparison_log.write(sheet_comparison_rows(self.current_rows()), batch_id)
+                delta = (cohort_histogram(current, 1).unionByName(cohort_histogram(replaced, -1))
+                         .groupBy("population", "value")
+                         .agg(F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b"))
+                         .where((F.col("n_a") != 0) | (F.col("n_b") != 0)))
+                self.hist_log.write(delta, batch_id)
+                self.comparison_log.write(self._comparison_from_histogram(batch_id), batch_id)
 
         queries = [
             _start(bad, f"{self.work}/_checkpoints/quarantine", self.quarantine_log.write,
@@ -148,9 +233,22 @@ class SheetIngest:
         else:
             self.queries = queries
 
+    def histogram(self, through_batch: int | None = None) -> DataFrame:
+        """The current responder-cohort histogram: the sum of all deltas so far."""
+        rows = self.hist_log.read()
+        if through_batch is not None:
+            rows = rows.where(F.col(BATCH_COLUMN) <= through_batch)
+        return (rows.groupBy("population", "value")
+                .agg(F.sum("n_a").cast("long").alias("n_a"), F.sum("n_b").cast("long").alias("n_b"))
+                .where((F.col("n_a") > 0) | (F.col("n_b") > 0)))
+
+    def _comparison_from_histogram(self, batch_id: int) -> DataFrame:
+        hist = stats.materialize(self.histogram(through_batch=batch_id))
+        return stats.compare_from_histogram(hist, populations_frame(self.spark))
+
     def current_rows(self) -> DataFrame:
         """Each sample's current passing row (greatest landed_at, source_file, line_no)."""
-        return self.current_log.latest(["sample"], list(sheet.ORDER_KEY))
+        return self.current.read(CURRENT_SCHEMA)
 
     def quarantined(self) -> DataFrame:
         return self.quarantine_log.read().drop(BATCH_COLUMN)

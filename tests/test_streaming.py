@@ -68,3 +68,22 @@ def test_quality_monitor_and_landing_volume(spark, sf001, scratch):
                                          schema=raw.schema)
     assert hours.agg(F.sum("n_rows")).first()[0] == raw.count()
     assert hours.agg(F.sum("n_files")).first()[0] == len(names)
+
+
+def test_many_small_batches_with_restart(spark, sf01, scratch):
+    raw = read_count_sheet(spark, sf01)
+    names = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    landing = os.path.join(scratch, "landing")
+    work = os.path.join(scratch, "work")
+    _land(spark, sf01, landing, names[:5])
+    sheet_streams.SheetIngest(spark, landing + "/*", work, schema=raw.schema,
+                              max_files_per_trigger=2).run(comparison=True)
+    _land(spark, sf01, landing, names[5:])
+    ingest = sheet_streams.SheetIngest(spark, landing + "/*", work, schema=raw.schema,
+                                       max_files_per_trigger=2)
+    ingest.run(comparison=True)
+    expected_rows = sheet.loadable_rows(raw, check_subjects=False)
+    cols = ["sample", "source_file", "line_no", "b_cell", "monocyte", "landed_at"]
+    assert _rows(ingest.current_rows(), cols) == _rows(expected_rows, cols)
+    batch_cmp = sheet_jobs.sheet_comparison(expected_rows).collect()
+    assert [tuple(r) for r in ingest.comparison().collect()] == [tuple(r) for r in batch_cmp]
