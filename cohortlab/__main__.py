@@ -33,6 +33,7 @@ def _job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one job; returns the exit code."""
     parser = argparse.ArgumentParser(prog="cohortlab", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("--master", default=None)

@@ -19,6 +19,7 @@ _DEC = "decimal(38,0)"
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -18,6 +18,7 @@ def normalize_text(v: str) -> str:
 
 @F.pandas_udf(T.StringType())
 def normalize_udf(values: pd.Series) -> pd.Series:
+    """normalize_text over a batch of values; NULL stays NULL."""
     return values.map(lambda v: None if v is None else normalize_text(v))
 
 

@@ -30,6 +30,7 @@ def criteria(**equals) -> Column:
 
 
 def cohort(df: DataFrame, **equals) -> DataFrame:
+    """Rows matching every criterion exactly."""
     return df.where(criteria(**equals))
 
 
@@ -46,6 +47,7 @@ def baseline_cohort(analysis: DataFrame, spec: Mapping = BASELINE_COHORT) -> Dat
 
 
 def samples_per_project(baseline: DataFrame) -> DataFrame:
+    """Baseline rows (samples) per project."""
     return baseline.groupBy("project").agg(F.count(F.lit(1)).alias("n_samples"))
 
 
@@ -57,10 +59,12 @@ def subjects_by(baseline: DataFrame, by: str, drop_null: bool) -> DataFrame:
 
 
 def subjects_by_response(baseline: DataFrame) -> DataFrame:
+    """Distinct subjects per non-NULL response."""
     return subjects_by(baseline, "response", drop_null=True)
 
 
 def subjects_by_sex(baseline: DataFrame) -> DataFrame:
+    """Distinct subjects per sex."""
     return subjects_by(baseline, "sex", drop_null=False)
 
 

@@ -33,6 +33,7 @@ from cohortlab.functions.expressions import erfc
 def subject_mixed_model(cohort: DataFrame, populations: DataFrame, value_col: str = "percentage",
                         arm_col: str = "response",
                         arms: Sequence[str] = RESPONSE_VALUES) -> DataFrame:
+    """Per population: effect of the first arm, its standard error, p and variance components."""
     a, b = arms
     rows = cohort.where(F.col(value_col).isNotNull() & F.col(arm_col).isin(a, b))
     y = F.col(value_col).cast("double")

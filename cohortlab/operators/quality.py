@@ -20,7 +20,6 @@ from cohortlab.functions.text import normalize_text, normalize_udf
 from cohortlab.operators.sheet import ORDER_KEY, missing_columns, parse_rows
 from cohortlab.operators.sizing import broadcast_if_small
 
-QUALITY_SCHEMA = "rule_order long, rule string, column string, n_violations long"
 
 
 class QualityError(ValueError):

@@ -212,6 +212,7 @@ def _small(df: DataFrame, limit: int = 1_000_000) -> bool:
 
 
 def dim_samples(loadable: DataFrame) -> DataFrame:
+    """One row per loadable sample with its subject, treatment, type and time."""
     return loadable.select(F.col("sample").alias("sample_id"), F.col("subject").alias("subject_id"),
                            "treatment", "sample_type", "time_from_treatment_start")
 

@@ -271,6 +271,7 @@ def order_comparison(df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame
 
 
 def significant_rows(comparison: DataFrame) -> DataFrame:
+    """The comparison rows whose test is significant."""
     return comparison.where(F.col("significant")).select("population", "p_value",
                                                          "population_id")
 

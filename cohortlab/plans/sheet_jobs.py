@@ -16,50 +16,62 @@ from cohortlab.sources.tables import read_count_sheet, read_sheet_files
 
 
 def parse_count_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """Typed sheet rows: tokens to NULL, numbers truncated, unparseable fields listed."""
     return sheet.parse_count_sheet(read_count_sheet(spark, root))
 
 
 def current_sheet_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Latest delivered version of every sample, as a sample-keyed upsert leaves it."""
     return sheet.current_sheet_samples(read_count_sheet(spark, root))
 
 
 def quarantine_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every sheet row that must not load, with the first rule it breaks."""
     return sheet.quarantine_rows(read_count_sheet(spark, root))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts per rule and column, in the order the loader checks them."""
     return quality.quality_report(read_count_sheet(spark, root))
 
 
 def missing_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Required sheet columns absent from the input, sorted by name."""
     return quality.missing_columns_report(read_count_sheet(spark, root))
 
 
 def duplicate_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Sample ids delivered more than once: rows, versions, files, landing span."""
     return quality.duplicate_samples(read_count_sheet(spark, root))
 
 
 def domain_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Sex and response values outside their allowed sets, with row counts."""
     return quality.domain_violations(read_count_sheet(spark, root))
 
 
 def bad_count_values(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct missing, unparseable or negative count texts per population."""
     return quality.bad_count_values(read_count_sheet(spark, root))
 
 
 def subject_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Subjects whose project, condition, age, sex or response disagree across rows."""
     return quality.subject_conflicts(read_count_sheet(spark, root))
 
 
 def near_miss_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values that equal a canonical category only after case, width or space folding."""
     return quality.near_miss_values(read_count_sheet(spark, root))
 
 
 def file_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: rows versus declared lines, repeats and arrival lag."""
     return quality.file_completeness(read_sheet_files(spark, root), read_count_sheet(spark, root))
 
 
 def sample_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Change log of re-sent samples: which fields each later delivery changed."""
     return quality.sample_revisions(read_count_sheet(spark, root))
 
 
@@ -68,23 +80,28 @@ def _loadable(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_projects(spark: SparkSession, root: str) -> DataFrame:
+    """Project dimension of the loadable rows, ids in name order."""
     return sheet.dim_projects(_loadable(spark, root))
 
 
 def dim_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Subject dimension of the loadable rows, attributes from each subject's first row."""
     rows = _loadable(spark, root)
     return sheet.dim_subjects(rows, sheet.dim_projects(rows))
 
 
 def dim_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Sample dimension of the loadable rows."""
     return sheet.dim_samples(_loadable(spark, root))
 
 
 def dim_populations(spark: SparkSession, root: str) -> DataFrame:
+    """The declared populations with ids 1..5."""
     return sheet.dim_populations(spark)
 
 
 def counts_long(spark: SparkSession, root: str) -> DataFrame:
+    """The loadable rows' five counts as (sample_id, population_id, count) rows."""
     return sheet.counts_long(_loadable(spark, root))
 
 

@@ -21,6 +21,7 @@ def sheet_source(root: str) -> str:
 
 
 def stream_sheet_ingest(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the landed sheet: quarantine, upsert by sample, long counts of current rows."""
     ingest = sheet_streams.SheetIngest(spark, sheet_source(root),
                                        work_dir or new_work_dir(spark, "ingest"))
     ingest.run()
@@ -29,6 +30,7 @@ def stream_sheet_ingest(spark: SparkSession, root: str, work_dir: str | None = N
 
 def stream_relative_frequencies(spark: SparkSession, root: str,
                                 work_dir: str | None = None) -> DataFrame:
+    """Stream the landed sheet and keep each current sample's percentages."""
     ingest = sheet_streams.SheetIngest(spark, sheet_source(root),
                                        work_dir or new_work_dir(spark, "frequencies"))
     ingest.run(frequencies=True)
@@ -37,6 +39,7 @@ def stream_relative_frequencies(spark: SparkSession, root: str,
 
 def stream_responder_comparison(spark: SparkSession, root: str,
                                 work_dir: str | None = None) -> DataFrame:
+    """Stream the landed sheet and keep the responder comparison current."""
     ingest = sheet_streams.SheetIngest(spark, sheet_source(root),
                                        work_dir or new_work_dir(spark, "comparison"))
     ingest.run(comparison=True)
@@ -45,11 +48,13 @@ def stream_responder_comparison(spark: SparkSession, root: str,
 
 def stream_quality_monitor(spark: SparkSession, root: str,
                            work_dir: str | None = None) -> DataFrame:
+    """Stream the landed sheet: rows per landing day and first broken rule."""
     return sheet_streams.quality_monitor(spark, sheet_source(root),
                                          work_dir or new_work_dir(spark, "quality"))
 
 
 def landing_volume_by_hour(spark: SparkSession, root: str,
                            work_dir: str | None = None) -> DataFrame:
+    """Stream the landed sheet: files and rows per hour of landing time."""
     return sheet_streams.landing_volume(spark, sheet_source(root),
                                         work_dir or new_work_dir(spark, "landing"))

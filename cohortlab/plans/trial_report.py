@@ -66,85 +66,102 @@ def frequencies_for_samples(spark: SparkSession, root: str, picked: DataFrame |
 
 
 def responder_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Melanoma, miraclib, PBMC rows with a known response, every timepoint."""
     return _responders(spark, root)[1].orderBy("sample", "population")
 
 
 def baseline_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """One row per melanoma, miraclib, PBMC sample at time 0, any response."""
     return _baseline(spark, root).orderBy("sample")
 
 
 def samples_per_project(spark: SparkSession, root: str) -> DataFrame:
+    """Baseline samples per project."""
     base = _baseline(spark, root)
     return cohorts.samples_per_project(base).orderBy("project")
 
 
 def subjects_by_response(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct baseline subjects per known response."""
     base = _baseline(spark, root)
     return cohorts.subjects_by_response(base).orderBy(F.desc("n_subjects"), "response")
 
 
 def subjects_by_sex(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct baseline subjects per sex."""
     base = _baseline(spark, root)
     return cohorts.subjects_by_sex(base).orderBy(F.desc("n_subjects"), "sex")
 
 
 def cohort_mean_count(spark: SparkSession, root: str) -> DataFrame:
+    """Mean raw b_cell count of melanoma male responders at time 0."""
     meta_spec = {k: v for k, v in MEAN_COUNT_COHORT.items() if k != "population"}
     return cohorts.cohort_mean_count(_analysis(spark, root, **meta_spec)[1])
 
 
 def cohort_mean_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Mean raw count per condition, sex, response, timepoint and population."""
     return cohorts.cohort_mean_grid(_analysis(spark, root)[1])
 
 
 def cohort_frequency_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles and mean of percentages per cohort cell and population."""
     return cohorts.cohort_frequency_profile(_analysis(spark, root)[1])
 
 
 def cohort_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Samples, subjects and subjects per response in every cohort cell."""
     return cohorts.cohort_sizes(_analysis(spark, root)[1])
 
 
 def midranks(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled midrank of every distinct responder-cohort percentage, per population."""
     return stats.midrank_table(_responders(spark, root)[1]).orderBy("population", "percentage")
 
 
 def mann_whitney(spark: SparkSession, root: str) -> DataFrame:
+    """Normal-approximation Mann-Whitney U test per population, responders vs not."""
     t, c = _responders(spark, root)
     out = stats.mann_whitney(c, t.populations)
     return out.orderBy("population_id").drop("population_id")
 
 
 def mann_whitney_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Mann-Whitney p with the exact distribution for a small tie-free arm."""
     t, c = _responders(spark, root)
     out = stats.mann_whitney_exact(c, t.populations)
     return out.orderBy("population_id").drop("population_id")
 
 
 def compare_responders(spark: SparkSession, root: str) -> DataFrame:
+    """Arm sizes, medians, p-values and significance per population."""
     t, c = _responders(spark, root)
     out = stats.compare_arms(c, t.populations)
     return stats.order_comparison(out).drop("population_id")
 
 
 def significant_populations(spark: SparkSession, root: str) -> DataFrame:
+    """Populations whose responder comparison is significant, in p order."""
     t, c = _responders(spark, root)
     out = stats.significant_rows(stats.compare_arms(c, t.populations))
     return stats.order_comparison(out).drop("population_id")
 
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot statistics per population and response arm."""
     t, c = _responders(spark, root)
     return stats.order_boxes(stats.box_stats(c), t.populations)
 
 
 def box_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Responder-cohort rows beyond the whiskers of their population and arm."""
     _, c = _responders(spark, root)
     return stats.box_outliers(c).select(
         "sample", "subject", "population", "response", "percentage", "side")
 
 
 def compare_by_timepoint(spark: SparkSession, root: str) -> DataFrame:
+    """The responder comparison within each timepoint."""
     t, c = _responders(spark, root)
     g = ["time_from_treatment_start"]
     out = stats.compare_arms(c, t.populations, group_cols=g)
@@ -152,6 +169,7 @@ def compare_by_timepoint(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_by_project(spark: SparkSession, root: str) -> DataFrame:
+    """The responder comparison within each project."""
     t, c = _responders(spark, root)
     g = ["project"]
     out = stats.compare_arms(c, t.populations, group_cols=g)
@@ -159,6 +177,7 @@ def compare_by_project(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_all_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """The responder comparison for every condition, treatment and sample type."""
     t, rows = _analysis(spark, root, response=list(RESPONSE_VALUES))
     g = ["condition", "treatment", "sample_type"]
     return stats.compare_arms(rows, t.populations, group_cols=g).drop("population_id")
@@ -190,33 +209,40 @@ def row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_arm_medians(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched median per population and arm, within 0.1% rank error."""
     return approx.approx_arm_medians(_responders(spark, root)[1])
 
 
 def approx_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Box statistics from sketched quartiles, whiskers exact on the data."""
     t, c = _responders(spark, root)
     return stats.order_boxes(approx.approx_box_stats(c), t.populations)
 
 
 def approx_distinct_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct subjects per project and condition."""
     return approx.approx_distinct_subjects(_analysis(spark, root)[1])
 
 
 def approx_mann_whitney(spark: SparkSession, root: str) -> DataFrame:
+    """Mann-Whitney on values binned to 0.01, for cohorts too large to rank."""
     t, c = _responders(spark, root)
     out = approx.approx_mann_whitney(c, t.populations)
     return out.orderBy("population_id").drop("population_id")
 
 
 def subject_mixed_model(spark: SparkSession, root: str) -> DataFrame:
+    """Random-intercept model of percentage on response, per population."""
     t, c = _responders(spark, root)
     out = mixed_model.subject_mixed_model(c, t.populations)
     return out.orderBy("population_id").drop("population_id")
 
 
 def constraint_report(spark: SparkSession, root: str) -> DataFrame:
+    """Key, required-field and value checks of the stored tables."""
     return quality.constraint_report(read_trial_tables(spark, root))
 
 
 def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows whose foreign key has no parent, per foreign key."""
     return quality.orphan_keys(read_trial_tables(spark, root))

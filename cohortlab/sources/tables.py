@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(root: str, name: str) -> str:
+    """The Parquet path of a named table under root."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A lazy scan of a named table under root."""
     return spark.read.parquet(table_path(root, name))
 
 
