@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.session import checkpoint_root
+
 
 def row_count_at_most(df: DataFrame, limit: int) -> int | None:
     """The row count when it is at most limit, else None (reads at most limit + 1 rows)."""
@@ -28,3 +30,33 @@ def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
     return rows
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of a bounded intermediate into the shared checkpoint folder.
+
+    Used where a small derived table feeds several consumers or a size check:
+    the plan below it runs exactly once, and a lost executor costs a re-read
+    of the small table, not a recompute from the scans.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def join_small_or_salted(big: DataFrame, small: DataFrame, key: str, how: str,
+                         max_rows: int, salt_cols: list[str], salts: int = 32) -> DataFrame:
+    """Join a big side to a derived small side on key, safe when one key is hot.
+
+    The small side is materialised and broadcast when a bounded count proves it
+    small. Beyond that, each small row is replicated over `salts` salt values
+    and each big row takes the salt hash(salt_cols) mod salts, so a key holding
+    a large share of the big side is spread over `salts` tasks instead of one.
+    The salt is a deterministic function of the row, so a retried task
+    reproduces its shuffle output exactly.
+    """
+    small = materialize(small)
+    if row_count_at_most(small, max_rows) is not None:
+        return big.join(F.broadcast(small), key, how)
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts)).cast("int")
+    return big.withColumn("_salt", salt).join(salted_small, [key, "_salt"], how).drop("_salt")

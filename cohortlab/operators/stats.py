@@ -29,25 +29,13 @@ from pyspark.sql import functions as F
 from cohortlab.constants import ALPHA, EXACT_MAX_ARM, RESPONSE_VALUES
 from cohortlab.functions.exact import exact_p_udf
 from cohortlab.functions.expressions import erfc, round_half_even
-from cohortlab.operators.sizing import bounded_rows, broadcast_if_small
-from cohortlab.session import checkpoint_root
+from cohortlab.operators.sizing import bounded_rows, broadcast_if_small, materialize
 
 MAX_POPULATIONS = 10_000
 
 
 # ---------------------------------------------------------------- histogram
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of a bounded intermediate into the shared checkpoint folder.
-
-    The histograms feed several aggregates; checkpointing them computes the
-    fact-sized plan below exactly once and cuts the lineage, so a lost
-    executor costs a re-read of a small table, not a recompute from the scans.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def arm_histogram(df: DataFrame, group_cols: Sequence[str], value_col: str = "percentage",
                   arm_col: str = "response", arms: Sequence[str] = RESPONSE_VALUES) -> DataFrame:
     """(groups..., value, n_a, n_b) over the rows of the two arms; NULL values kept.

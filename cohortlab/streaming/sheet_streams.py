@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from cohortlab.constants import POPULATIONS
 from cohortlab.functions.expressions import percent_of
 from cohortlab.operators import cohorts, sheet, stats
+from cohortlab.operators.sizing import materialize
 from cohortlab.plans.sheet_jobs import populations_frame, sheet_frequencies
 from cohortlab.sources import files
 
@@ -243,7 +244,7 @@ class SheetIngest:
                 .where((F.col("n_a") > 0) | (F.col("n_b") > 0)))
 
     def _comparison_from_histogram(self, batch_id: int) -> DataFrame:
-        hist = stats.materialize(self.histogram(through_batch=batch_id))
+        hist = materialize(self.histogram(through_batch=batch_id))
         return stats.compare_from_histogram(hist, populations_frame(self.spark))
 
     def current_rows(self) -> DataFrame:
