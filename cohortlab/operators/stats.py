@@ -13,9 +13,11 @@ totals turned into prefix offsets make the ranks global again. No window
 partition holds a whole population, and no Python code sees fact rows: the
 exact test's UDF receives one summary row per group.
 
-Small derived tables (bucket offsets, per-group quartiles) are joined
-without a broadcast hint: adaptive execution broadcasts them at run time
-from their measured size, without running the upstream plan twice.
+Each histogram is checkpointed once into the shared checkpoint folder: it is
+small, it feeds several aggregates, and the checkpoint makes the fact-sized
+plan beneath it run exactly once. Small derived tables (bucket offsets,
+per-group quartiles) are joined without a broadcast hint; adaptive execution
+broadcasts them at run time from their measured size.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ from cohortlab.operators.sizing import bounded_rows, broadcast_if_small, materia
 
 MAX_POPULATIONS = 10_000
 
+# Width of the value buckets that split each rank window (percentage points).
+BUCKET_WIDTH = 0.01
+
 
 # ---------------------------------------------------------------- histogram
 
@@ -49,9 +54,6 @@ def arm_histogram(df: DataFrame, group_cols: Sequence[str], value_col: str = "pe
             .agg(F.count_if(arm == a).alias("n_a"), F.count_if(arm == b).alias("n_b")))
 
 
-BUCKET_WIDTH = 0.01
-
-
 def midranks(hist: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Add `k` (rows with the value) and `midrank` to the histogram rows.
 
@@ -216,10 +218,6 @@ def mann_whitney_exact(cohort: DataFrame, populations: DataFrame, value_col: str
                     F.col("p_method").alias("p_value"), "population_id")
 
 
-COMPARISON_COLUMNS = ["population", "n_responders", "n_non_responders", "median_responder",
-                      "median_non_responder", "p_value", "significant"]
-
-
 def compare_from_histogram(hist: DataFrame, populations: DataFrame,
                            group_cols: Sequence[str] = (), alpha: float = ALPHA,
                            groups: DataFrame | None = None) -> DataFrame:
