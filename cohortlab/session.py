@@ -20,15 +20,34 @@ RECOMMENDED_CONF = {
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES,
+                           minimum: int = 200) -> int:
+    """Initial shuffle partitions so each holds about target_bytes of the input.
+
+    Adaptive execution coalesces small partitions afterwards, so erring high
+    is cheap, while too few partitions spill or fail at scale: 100 TB of input
+    gives about 800,000 partitions of 128 MB.
+    """
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+
 
 def build_session(master: str | None = None, app_name: str = "cohortlab",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the operators assume."""
+    """Create (or reuse) a session with the settings the operators assume.
+
+    On a cluster, pass shuffle_partitions=shuffle_partitions_for(input bytes);
+    adaptive execution then coalesces the partitions a job does not need.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -39,3 +39,9 @@ def test_erfc_matches_math(spark):
     for x, g in zip(xs, got):
         assert g == pytest.approx(math.erfc(x), rel=1e-12, abs=1e-300)
     assert got[-1] is None
+
+
+def test_shuffle_partitions_scale_with_input():
+    from cohortlab.session import shuffle_partitions_for
+    assert shuffle_partitions_for(10 ** 6) == 200
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 819_200
