@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.constants import RESPONSE_VALUES
 from cohortlab.operators import stats
+from cohortlab.operators.sizing import materialize
 
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
@@ -62,7 +63,7 @@ def approx_mann_whitney(cohort: DataFrame, populations: DataFrame, bin_width: fl
     """
     binned = cohort.withColumn("_bin", F.floor(F.col(value_col) / F.lit(bin_width))
                                * F.lit(bin_width))
-    hist = stats.arm_histogram(binned, ["population"], "_bin", arm_col, arms)
+    hist = materialize(stats.arm_histogram(binned, ["population"], "_bin", arm_col, arms))
     summary = stats.with_tests(stats.rank_summary(hist, ["population"]), max_exact_arm=-1)
     n_bins = hist.where(F.col("value").isNotNull()).groupBy("population").agg(
         F.count(F.lit(1)).alias("n_bins"))
