@@ -31,8 +31,12 @@ class QualityError(ValueError):
         super().__init__(f"{rule}{where}: {n} violation(s)")
 
 
-def quality_report(sheet: DataFrame) -> DataFrame:
-    """One count per (rule, column), in the order the loader checks them; zeros kept."""
+def quality_report(sheet: DataFrame, strict: bool = False) -> DataFrame:
+    """One count per (rule, column), in the order the loader checks them; zeros kept.
+
+    With strict=True the report is evaluated at once and QualityError names
+    the first rule and column with a nonzero count.
+    """
     absent = set(missing_columns(sheet))
     parsed = parse_rows(sheet)
     c = F.col
@@ -70,7 +74,10 @@ def quality_report(sheet: DataFrame) -> DataFrame:
     conflict_entries = [(8, "subject_conflict", a, c(f"conf_{a}")) for a in SUBJECT_ATTRIBUTES]
     report = _entries(row_counts, entries, 0).unionByName(
         _entries(conflicts, conflict_entries, len(entries)))
-    return report.orderBy("seq").select("rule_order", "rule", "column", "n_violations")
+    report = report.orderBy("seq").select("rule_order", "rule", "column", "n_violations")
+    if strict:
+        require_clean(report)
+    return report
 
 
 def _entries(one_row: DataFrame, entries: list, first_seq: int) -> DataFrame:

@@ -135,8 +135,10 @@ def test_quality_report_counts(spark):
     assert n[("subject_conflict", "age")] == 1 and n[("subject_conflict", "sex")] == 1
     assert n[("missing_column", "age")] == 0
     with pytest.raises(quality.QualityError) as err:
-        quality.require_clean(quality.quality_report(sheet_rows(spark, rows)))
+        quality.quality_report(sheet_rows(spark, rows), strict=True)
     assert (err.value.rule, err.value.column) == ("null_id", "sample")
+    clean = quality.quality_report(sheet_rows(spark, [base()]), strict=True)
+    assert clean.where("n_violations > 0").count() == 0
 
 
 def test_missing_columns(spark):
