@@ -4,8 +4,8 @@ Every word owns a sparse random index vector; a word's vector is the sum of
 the index vectors of its neighbours over the whole corpus, so words used in
 the same surroundings get similar vectors. A document is described by the mean
 and spread of its word vectors and the products of neighbouring ones, and a
-small network with a calibrated
-temperature turns that into the probability of good quality.
+small network with a calibrated temperature turns that into the probability of
+good quality.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ DIMENSIONS = 32
 NONZERO = 4
 HIDDEN = 32
 FEATURES = 3 * DIMENSIONS
+#: Words whose vectors are gathered at a time.
+PIECE = 1 << 14
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Byte classes: letters and all non-ASCII bytes 1, digits 2, white space 0, other signs 3.
 KIND = np.array([0 if c in b" \t\n\r\x0b\x0c" else 2 if 48 <= c < 58
@@ -100,15 +102,18 @@ def pooled(text: str | None, vectors: np.ndarray) -> np.ndarray:
     """Mean and spread of the word vectors, and the mean product of neighbours.
 
     The last part tells running text from a word that repeats. A text without
-    words has zeros.
+    words has zeros. Long texts are summed piece by piece.
     """
-    rows = vectors[word_buckets(text)]
-    if not len(rows):
-        return np.zeros(FEATURES)
-    mean = rows.mean(axis=0)
-    spread = np.sqrt(np.maximum(np.einsum("ij,ij->j", rows, rows) / len(rows) - mean * mean, 0))
-    pairs = np.einsum("ij,ij->j", rows[1:], rows[:-1]) / max(1, len(rows) - 1)
-    return np.concatenate([mean, spread, pairs]).astype(float)
+    words = word_buckets(text)
+    first, second, pairs = np.zeros((3, DIMENSIONS))
+    for low in range(0, len(words), PIECE):
+        rows = vectors[words[low:low + PIECE + 1]]
+        pairs += np.einsum("ij,ij->j", rows[1:], rows[:-1])
+        first += rows[:PIECE].sum(axis=0)
+        second += np.einsum("ij,ij->j", rows[:PIECE], rows[:PIECE])
+    mean = first / max(1, len(words))
+    spread = np.sqrt(np.maximum(second / max(1, len(words)) - mean * mean, 0))
+    return np.concatenate([mean, spread, pairs / max(1, len(words) - 1)])
 
 
 @dataclass
