@@ -33,7 +33,8 @@ def components(links: DataFrame) -> DataFrame:
     travel twice as far each time; all rounds are joins and sums of stored
     tables, whose hot keys adaptive execution can split.
     """
-    edges = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    edges = stored(links.select(both.alias("link")).select("link.a", "link.b").distinct(), "links")
     labels = stored(edges.groupBy(F.col("a").alias("id"))
                     .agg(F.least(F.min("b"), F.col("a")).alias("root")), "labels")
     total = None
