@@ -55,7 +55,9 @@ def drop_shared_lines(docs: DataFrame, min_sites: int = 12, site: str = "source"
     gone = F.coalesce("_gone", F.array().cast("array<string>"))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains(gone, F.md5(line)))
-    return (docs.drop("lines_removed").join(stored(found, "lines-found"), F.col("doc_id") == F.col("_doc"), "left")
+    # The list grows with the corpus, so texts always meet it in a shuffle of the same kind.
+    found = stored(found, "lines-found").hint("merge")
+    return (docs.drop("lines_removed").join(found, F.col("doc_id") == F.col("_doc"), "left")
             .withColumn("lines_removed", F.when(F.col("_gone").isNull(), F.lit(0)).otherwise(
                 F.size(lines) - F.size(kept)).cast("long"))
             .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
