@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cohortlab.llm.pretokens import Numbering, byte_of_sign, pretokens
 
 #: Characters of text whose pre-tokens are encoded together.
-BATCH_CHARS = 1 << 25
+BATCH_CHARS = 1 << 23
 
 
 @dataclass
@@ -33,7 +33,7 @@ class BytePairs:
     special: dict[str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        self.of_byte = np.zeros(256, np.int64)
+        self.of_byte = np.zeros(256, np.int32)
         for i, s in enumerate(self.spelled):
             if len(s) == 1:
                 self.of_byte[s[0]] = i
@@ -48,7 +48,7 @@ class BytePairs:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merge of each pair; -1 where the pair never merges."""
-        wanted = left << 32 | right
+        wanted = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         return np.where(self.pairs[at] == wanted, self.order[at], -1)
 
@@ -79,11 +79,12 @@ def encode_words(words: list[str], vocabulary: BytePairs) -> tuple[np.ndarray, n
     ends = np.cumsum(sizes)
     count = int(sizes.sum())
     # One more place at the end stands for "no neighbour".
-    token = np.append(vocabulary.of_byte[np.frombuffer(b"".join(spelled), np.uint8)], -1)
-    after, before = np.arange(1, count + 2), np.arange(-1, count)
+    token = np.append(vocabulary.of_byte[np.frombuffer(b"".join(spelled), np.uint8)], np.int32(-1))
+    after, before = np.arange(1, count + 2, dtype=np.int32), np.arange(-1, count, dtype=np.int32)
     after[ends - 1], before[ends - sizes] = count, count
     first = vocabulary.ranks(token[:-1], token[after[:-1]])
-    places = np.argsort(first, kind="stable")
+    places = np.flatnonzero(first >= 0).astype(np.int32)
+    places = places[np.argsort(first[places], kind="stable")]
     bounds = np.searchsorted(first[places], np.arange(len(vocabulary.merges) + 1)).tolist()
     added: dict[int, list[int]] = {}
 
@@ -93,7 +94,7 @@ def encode_words(words: list[str], vocabulary: BytePairs) -> tuple[np.ndarray, n
             continue
         at = places[bounds[rank]:bounds[rank + 1]]
         if new is not None:
-            at = np.unique(np.append(at, new))
+            at = np.unique(np.append(at, np.array(new, np.int32)))
         at = at[(token[at] == left) & (token[after[at]] == right)]
         if left == right and len(at) > 1:
             head = np.append(True, after[at[:-1]] != at[1:])
@@ -166,20 +167,46 @@ def encoded(spark: SparkSession, vocabulary: BytePairs, text: str = "text") -> C
     def encode(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([encode_texts(run, shipped.value) for run in by_characters(texts)])
 
-    return encode(F.coalesce(F.col(text), F.lit("")))
+    # Marked so that a query using the ids several times still encodes each text once.
+    return encode.asNondeterministic()(F.coalesce(F.col(text), F.lit("")))
 
 
-def decoded(spark: SparkSession, vocabulary: BytePairs, ids: str = "ids") -> Column:
-    """Column expression: the text behind an array of token ids; null for null.
+def decode_lists(lists: pa.ListArray, spelled: list[bytes]) -> pa.StringArray:
+    """The text behind each array of token ids; null for null.
 
     Bytes that are no valid UTF-8, as a cut sequence can have, become U+FFFD.
     """
+    piece = spelled.__getitem__
+    return pa.array([None if not ids.is_valid else b"".join(
+        map(piece, ids.values.to_numpy().tolist())).decode("utf-8", "replace") for ids in lists], pa.string())
+
+
+def decoded(spark: SparkSession, vocabulary: BytePairs, ids: str = "ids") -> Column:
+    """Column expression: the text behind a column of token ids."""
     shipped = spark.sparkContext.broadcast(vocabulary.spelled)
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        spelled = shipped.value.__getitem__
-        return pa.array([None if not ids.is_valid else b"".join(
-            map(spelled, ids.values.to_numpy().tolist())).decode("utf-8", "replace") for ids in lists], pa.string())
+        return decode_lists(lists, shipped.value)
 
     return decode(F.col(ids))
+
+
+def round_trip(spark: SparkSession, vocabulary: BytePairs, text: str = "text") -> Column:
+    """Column expression: struct of a text's token ids and of the text decoded from them.
+
+    Both steps share one Python worker, which halves the memory of encoding and
+    decoding in separate columns.
+    """
+    shipped = spark.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("struct<ids array<int>, decoded string>")
+    def both(texts: pa.Array) -> pa.Array:
+        parts = []
+        for run in by_characters(texts):
+            ids = encode_texts(run, shipped.value)
+            parts.append(pa.StructArray.from_arrays([ids, decode_lists(ids, shipped.value.spelled)],
+                                                    ["ids", "decoded"]))
+        return pa.concat_arrays(parts)
+
+    return both.asNondeterministic()(F.coalesce(F.col(text), F.lit("")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import boilerplate, language, mixing, near_vectors, sharding, simhash, top_products
-from cohortlab.llm.byte_pairs import decoded, encoded, read_byte_pairs
+from cohortlab.llm.byte_pairs import read_byte_pairs, round_trip
 from cohortlab.llm.quality import fit_quality, quality_score
 from cohortlab.llm.token_counts import read_unigrams, token_count
 from cohortlab.sources.tables import read_table
@@ -72,17 +72,11 @@ def nearest_products(spark: SparkSession, tables: str) -> DataFrame:
     return top_products.top_products(read_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
-def with_round_trip(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """Encode and decode every text; columns ids (array<int>) and decoded (string) follow."""
-    spark = docs.sparkSession
-    vocabulary = read_byte_pairs(spark, vocabulary_path)
-    return (docs.withColumn("ids", encoded(spark, vocabulary))
-            .withColumn("decoded", decoded(spark, vocabulary)))
-
-
 def token_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """Per document its token count and digests of its ids and of the decoded text."""
-    return with_round_trip(docs.select("doc_id", "text"), vocabulary_path).select(
+    spark = docs.sparkSession
+    both = round_trip(spark, read_byte_pairs(spark, vocabulary_path))
+    return docs.select("doc_id", both.alias("_both")).select("doc_id", "_both.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

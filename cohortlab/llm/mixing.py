@@ -125,6 +125,6 @@ def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
     """
     places = mix_sources(docs, **options).select(
         F.col("doc_id").alias("_placed"), F.col("slot").alias("_slot"), F.col("place").alias("_place"))
-    return (docs.join(places.dropDuplicates(["_placed"]), F.col("doc_id") == F.col("_placed"))
+    return (docs.join(places.dropDuplicates(["_placed"]).hint("merge"), F.col("doc_id") == F.col("_placed"))
             .repartitionByRange("_slot", "_place").sortWithinPartitions("_slot", "_place")
             .drop("_placed", "_slot", "_place"))

@@ -37,7 +37,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
     repeated = (simhash_groups(docs, words=3, max_bits=2).where("doc_id != component_id")
-                .select(F.col("doc_id").alias("_repeated")))
+                .select(F.col("doc_id").alias("_repeated")).hint("merge"))
     return docs.join(repeated, F.col("doc_id") == F.col("_repeated"), "left_anti")
 
 
