@@ -55,7 +55,7 @@ MISSING_TOKENS = (
 )
 
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 # Allowed values of the two enumerated subject attributes.
 SEX_VALUES = ("M", "F")

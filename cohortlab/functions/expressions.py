@@ -62,9 +62,17 @@ def is_decimal_text(c: str | Column) -> Column:
 
 
 def decimal_value(c: str | Column) -> Column:
-    """The exact decimal value of plain decimal text, else NULL."""
+    """The value of plain decimal text as decimal(38,18), else NULL.
+
+    Digits after the 17th decimal become one nonzero digit (if any is nonzero),
+    so the sign and the whole part are always exact; values beyond the range of
+    a long become 1e19 with their sign.
+    """
     c = col(c)
-    return F.when(is_decimal_text(c), c.try_cast("decimal(38,6)"))
+    short = F.regexp_replace(c, r"^([^eE]*\.[0-9]{17})[0-9]*[1-9][0-9]*\z", "$11")
+    beyond = F.when(c.startswith("-"), F.lit("-1e19")).otherwise(F.lit("1e19"))
+    return F.when(is_decimal_text(c), F.coalesce(short.try_cast("decimal(38,18)"),
+                                                 beyond.cast("decimal(38,18)")))
 
 
 def whole_number(c: str | Column) -> Column:

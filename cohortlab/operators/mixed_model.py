@@ -63,7 +63,8 @@ def subject_mixed_model(cohort: DataFrame, populations: DataFrame, value_col: st
                          s2_u.alias("s2_u"))
 
     weighted = per_subject.join(comps.select("population", "s2_e", "s2_u"), "population")
-    w = 1.0 / (F.col("s2_u") + F.col("s2_e") / F.col("n_i"))
+    # NULL where a population's values do not vary at all.
+    w = F.try_divide(F.lit(1.0), F.col("s2_u") + F.col("s2_e") / F.col("n_i"))
     gls = weighted.groupBy("population").agg(
         F.sum(F.when(F.col(arm_col) == a, w)).alias("w_a"),
         F.sum(F.when(F.col(arm_col) == a, w * F.col("m_i"))).alias("wm_a"),
@@ -86,4 +87,4 @@ def subject_mixed_model(cohort: DataFrame, populations: DataFrame, value_col: st
         F.coalesce("n", F.lit(0)).cast("long").alias("n_samples"),
         F.col("effect").alias("effect_yes_minus_no"), "std_error", "z", "p_value",
         F.col("s2_u").alias("subject_variance"), F.col("s2_e").alias("residual_variance"),
-        (F.col("s2_u") / (F.col("s2_u") + F.col("s2_e"))).alias("icc"), "population_id")
+        F.try_divide("s2_u", F.col("s2_u") + F.col("s2_e")).alias("icc"), "population_id")

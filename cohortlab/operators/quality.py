@@ -262,11 +262,10 @@ def near_miss_values(sheet: DataFrame, canonical: dict = CANONICAL_VALUES) -> Da
     canon_rows = [(k, v, normalize_text(v)) for k, vals in canonical.items() for v in vals]
     canon = F.broadcast(spark.createDataFrame(canon_rows, "column string, canonical string, "
                                                           "norm string"))
-    exact = F.col("value") == F.col("canonical")
-    with_norm = distinct.withColumn("norm", normalize_udf("value"))
-    joined = with_norm.join(canon, ["column", "norm"], "inner")
-    exact_values = joined.where(exact).select("column", "value")
-    return (joined.join(exact_values, ["column", "value"], "left_anti")
+    # Marked non-deterministic, so that no filter moves it below the aggregate.
+    normalized = normalize_udf.asNondeterministic()("value")
+    return (distinct.withColumn("norm", normalized).join(canon, ["column", "norm"])
+            .where(F.col("value") != F.col("canonical"))
             .select("column", "value", "canonical", "n_rows"))
 
 

@@ -31,9 +31,7 @@ from pyspark.sql import functions as F
 from cohortlab.constants import ALPHA, EXACT_MAX_ARM, RESPONSE_VALUES
 from cohortlab.functions.exact import exact_p_udf
 from cohortlab.functions.expressions import erfc, round_half_even
-from cohortlab.operators.sizing import bounded_rows, broadcast_if_small, materialize
-
-MAX_POPULATIONS = 10_000
+from cohortlab.operators.sizing import materialize
 
 # Width of the value buckets that split each rank window (percentage points).
 BUCKET_WIDTH = 0.01
@@ -152,9 +150,8 @@ def with_tests(summary: DataFrame, max_exact_arm: int = EXACT_MAX_ARM) -> DataFr
 # ---------------------------------------------------------------- frames
 
 def population_frame(populations: DataFrame) -> list:
-    """The declared populations (id, name) in id order, from a checked-small table."""
-    rows = bounded_rows(populations.select("population_id", "population_name"),
-                        MAX_POPULATIONS, "cell_populations")
+    """The declared populations (id, name) in id order: one per count column of a sheet."""
+    rows = populations.select("population_id", "population_name").collect()
     return sorted(((int(r[0]), r[1]) for r in rows), key=lambda t: t[0])
 
 
@@ -355,9 +352,7 @@ def box_outliers(cohort: DataFrame, keys: Sequence[str] = ("population", "respon
 
 def order_boxes(df: DataFrame, populations: DataFrame, arms: Sequence[str] = RESPONSE_VALUES):
     """Declared population order, then the first arm before the second."""
-    pops = broadcast_if_small(
-        populations.select("population_id", F.col("population_name").alias("population")),
-        MAX_POPULATIONS)
+    pops = populations.select("population_id", F.col("population_name").alias("population"))
     arm_rank = F.array_position(F.array(*[F.lit(a) for a in arms]), F.col("response"))
     return df.join(pops, "population", "left").orderBy("population_id", arm_rank).drop(
         "population_id")

@@ -67,7 +67,8 @@ def export_by_project(spark: SparkSession, tables_root: str, out_path: str,
     (salted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("project").parquet(out_path))
     projects = analysis.select("project").distinct()
-    back = spark.read.parquet(out_path).join(projects, "project", "left_semi")
+    # With its schema given, a project named 001 stays text.
+    back = spark.read.schema(analysis.schema).parquet(out_path).join(projects, "project", "left_semi")
     return back.groupBy("project").agg(F.count(F.lit(1)).alias("n_rows"),
                                        F.count_distinct("sample").alias("n_samples"))
 

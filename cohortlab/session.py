@@ -64,7 +64,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir).
 
     When the session names none (a local test session), a private folder is
-    created and registered, so checkpoint() and work tables still have a home.
+    created and registered, so checkpoint() and work tables still have a home. On
+    a cluster that folder would be out of the executors' reach, so there the
+    setting is required.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -73,6 +75,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cohortlab-ck-")
         sc.setCheckpointDir(root)
         return root

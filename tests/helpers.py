@@ -23,21 +23,15 @@ def sheet_rows(spark, rows):
     return spark.createDataFrame(out, SHEET_SCHEMA)
 
 
-def analysis_fixture_rows():
-    """Two melanoma, miraclib, PBMC samples at time 0 (counts per population)."""
-    common = dict(project="prj1", condition="melanoma", treatment="miraclib", sample_type="PBMC",
-                  time_from_treatment_start=0)
-    s1 = dict(common, subject="sbj1", age=50, sex="M", response="yes", sample="s1",
-              b_cell=25, cd8_t_cell=25, cd4_t_cell=25, nk_cell=25, monocyte=0)
-    s2 = dict(common, subject="sbj2", age=60, sex="F", response="no", sample="s2",
-              b_cell=10, cd8_t_cell=30, cd4_t_cell=30, nk_cell=15, monocyte=15)
-    return [s1, s2]
-
-
-def loader_fixture_rows():
-    rows = analysis_fixture_rows()
-    rows[0].update({p: 10 for p in POPULATIONS})
-    rows[1].update({p: 20 for p in POPULATIONS})
+def two_arm_rows():
+    """A made-up sheet: a responder and a non-responder of one project, one sample each."""
+    rows = []
+    for subject, age, sex, response, counts in (("pt07", 37, "F", "no", (40, 60, 80, 20, 200)),
+                                                ("pt11", 44, "M", "yes", (120, 30, 90, 45, 15))):
+        rows.append({"project": "north", "subject": subject, "age": age, "sex": sex, "response": response,
+                     "condition": "melanoma", "treatment": "miraclib", "sample_type": "PBMC",
+                     "sample": f"{subject}-d0", "time_from_treatment_start": 0}
+                    | dict(zip(POPULATIONS, counts, strict=True)))
     return rows
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.functions.expressions import (erfc, percent_of, round_half_even,
-                                             whole_number)
+                                             whole_number, decimal_value)
 
 
 def test_percent_half_up_and_null_total(spark):
@@ -25,13 +25,20 @@ def test_round_half_even_matches_numpy_rule(spark):
     ("12.7", 12), ("-0.5", 0), ("1e3", 1000), ("10.0", 10), ("47.0", 47), ("-7", -7),
     ("0", 0), ("5.", 5), (" 250 ", None), ("1,204", None), ("inf", None), ("NaN", None),
     ("abc", None), ("7.0x", None), ("day0", None), ("", None), (None, None),
-    ("99999999999999999999999", None),
+    ("99999999999999999999999", None), ("250\n", None), ("12.9999999", 12), ("-0.9999999", 0),
+    ("3." + "9" * 40, 3),
 ])
 def test_whole_number(spark, text, expected):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(whole_number("t")).first()[0] == expected
 
 
+@pytest.mark.parametrize("text", ["-0.0000001", "-0." + "0" * 30 + "1", "-1e-9", "-" + "9" * 30])
+def test_any_negative_number_stays_negative(spark, text):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(decimal_value("t") < 0).first()[0] is True
+
+
 def test_erfc_matches_math(spark):
     xs = [0.0, 0.1, 0.5, 1.0, 2.0, 3.5, 6.0, 10.0]
     df = spark.createDataFrame([(x,) for x in xs] + [(None,)], "x double")
