@@ -142,3 +142,8 @@ def sheet_landing_days(spark: SparkSession, root: str) -> DataFrame:
     return (tagged.withColumn("rule", F.coalesce("rule", F.lit("ok")))
             .groupBy(F.to_date("landed_at").alias("landed_day"), "rule")
             .agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def lab_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival delay of delivered sheet files per lab and month."""
+    return quality.lab_arrival_lag(read_sheet_files(spark, root))
