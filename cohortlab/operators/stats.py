@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from cohortlab.constants import ALPHA, EXACT_MAX_ARM, RESPONSE_VALUES
 from cohortlab.functions.exact import exact_p_udf
 from cohortlab.functions.expressions import erfc, round_half_even
-from cohortlab.operators.sizing import materialize
+from cohortlab.operators.sizing import broadcast_if_small, materialize
 
 # Width of the value buckets that split each rank window (percentage points).
 BUCKET_WIDTH = 0.01
@@ -311,7 +311,8 @@ def box_stats(cohort: DataFrame, keys: Sequence[str] = ("population", "response"
     keys = list(keys)
     values = _scaled(cohort, keys, value_col)
     hist = materialize(_scaled_histogram(values, keys))
-    bounds = _box_bounds(hist, values, keys, approx_accuracy)
+    # Stored, so that the whiskers use the very quartiles that are returned.
+    bounds = materialize(_box_bounds(hist, values, keys, approx_accuracy))
     s = F.col("s").cast("double")
     joined = _join_on(hist, bounds, keys)
     beyond = (s < F.col("lo_fence")) | (s > F.col("hi_fence"))
@@ -342,7 +343,8 @@ def box_outliers(cohort: DataFrame, keys: Sequence[str] = ("population", "respon
     rows = cohort.where(F.col(value_col).isNotNull()).select(
         *row_cols, *keys, value_col, F.round(F.col(value_col) * BOX_SCALE).cast("long").alias("s"))
     hist = materialize(_scaled_histogram(rows.select(*keys, "s"), keys))
-    bounds = _box_bounds(hist, None, keys, None)
+    # One row per group: the rows stay where they are, however large a group is.
+    bounds = broadcast_if_small(materialize(_box_bounds(hist, None, keys, None)), 100_000)
     s = F.col("s").cast("double")
     side = F.when(s < F.col("lo_fence"), F.lit("low")).when(s > F.col("hi_fence"), F.lit("high"))
     return (_join_on(rows, bounds, keys).withColumn("side", side)

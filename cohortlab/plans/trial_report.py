@@ -184,11 +184,16 @@ def compare_all_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subject_level_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Comparison with the subject as the unit: each subject's mean percentage per population."""
+    """Comparison with the subject as the unit: each subject's mean percentage per population.
+
+    Percentages have 4 decimals, so their sum is taken over whole numbers: equal
+    means are equal to the last digit, whatever the order of the rows.
+    """
     t, c = _responders(spark, root)
     per_subject = (c.where(F.col("percentage").isNotNull())
                    .groupBy("subject", "response", "population")
-                   .agg(F.avg("percentage").alias("subject_mean")))
+                   .agg((F.sum(F.round(F.col("percentage") * 10_000).cast("long"))
+                         / (F.count("percentage") * 10_000)).alias("subject_mean")))
     out = stats.compare_arms(per_subject, t.populations, value_col="subject_mean")
     return stats.order_comparison(out).drop("population_id")
 

@@ -103,13 +103,15 @@ def test_all_cohorts_contains_the_responder_comparison(spark, sf01):
 
 def test_subject_level_comparison_brute_force(spark, sf01, cohort):
     got = trial_report.subject_level_comparison(spark, sf01).toPandas().set_index("population")
-    means = (cohort.dropna(subset=["percentage"])
-             .groupby(["subject", "response", "population"], as_index=False).percentage.mean())
+    # Exact fractions, so that equal means tie whatever the order of their rows.
+    means = (cohort.dropna(subset=["percentage"]).groupby(["subject", "response", "population"])
+             .percentage.apply(lambda v: Fraction(int(np.rint(v * 1e4).sum()), 10_000 * len(v)))
+             .reset_index())
     for pop, g in means.groupby("population"):
         yes, no = g[g.response == "yes"].percentage, g[g.response == "no"].percentage
         r = got.loc[pop]
         assert (r.n_responders, r.n_non_responders) == (len(yes), len(no))
-        assert r.median_responder == pytest.approx(np.rint(yes.median() * 100) / 100)
+        assert r.median_responder == pytest.approx(np.rint(yes.astype(float).median() * 100) / 100)
         assert r.p_value == pytest.approx(np.rint(asymptotic_p(list(yes), list(no)) * 1e4) / 1e4)
 
 
