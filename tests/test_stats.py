@@ -123,3 +123,12 @@ def test_against_brute_force_on_trial_cohort(spark, sf01):
             assert (row.q1, row["median"], row.q3) == pytest.approx((q1, med, q3), abs=1e-9)
             hi, lo = q3 + 1.5 * (q3 - q1), q1 - 1.5 * (q3 - q1)
             assert row.n_outliers == int(((v > hi + 1e-9) | (v < lo - 1e-9)).sum())
+
+
+def test_mixed_model_without_any_variation(spark):
+    from cohortlab.operators.mixed_model import subject_mixed_model
+    rows = [(f"s{i}", "yes" if i % 2 else "no", "b_cell", 20.0) for i in range(6) for _ in range(2)]
+    cohort = spark.createDataFrame(rows, "subject string, response string, population string, percentage double")
+    populations = spark.createDataFrame([(1, "b_cell")], "population_id long, population_name string")
+    row = subject_mixed_model(cohort, populations).first()
+    assert row["n_samples"] == 12 and row["p_value"] is None and row["icc"] is None
