@@ -84,6 +84,9 @@ BASELINE_COHORT = {"condition": "melanoma", "treatment": "miraclib", "sample_typ
 MEAN_COUNT_COHORT = {"condition": "melanoma", "sex": "M", "response": "yes",
                      "time_from_treatment_start": 0, "population": "b_cell"}
 
+# The control subject sampled in every batch.
+CONTROL_SUBJECT = "sbjctl0001"
+
 # Significance level of the responder comparison (no multiple-testing correction).
 ALPHA = 0.05
 

@@ -37,8 +37,14 @@ def quality_report(sheet: DataFrame, strict: bool = False) -> DataFrame:
     With strict=True the report is evaluated at once and QualityError names
     the first rule and column with a nonzero count.
     """
-    absent = set(missing_columns(sheet))
-    parsed = parse_rows(sheet)
+    report = parsed_report(parse_rows(sheet), missing_columns(sheet))
+    if strict:
+        require_clean(report)
+    return report
+
+
+def parsed_report(parsed: DataFrame, absent: Sequence[str]) -> DataFrame:
+    """The quality report of parsed rows; absent names the required columns the sheet lacked."""
     c = F.col
     aggs = {
         "null_sample": F.count_if(c("sample").isNull()),
@@ -74,10 +80,7 @@ def quality_report(sheet: DataFrame, strict: bool = False) -> DataFrame:
     conflict_entries = [(8, "subject_conflict", a, c(f"conf_{a}")) for a in SUBJECT_ATTRIBUTES]
     report = _entries(row_counts, entries, 0).unionByName(
         _entries(conflicts, conflict_entries, len(entries)))
-    report = report.orderBy("seq").select("rule_order", "rule", "column", "n_violations")
-    if strict:
-        require_clean(report)
-    return report
+    return report.orderBy("seq").select("rule_order", "rule", "column", "n_violations")
 
 
 def _entries(one_row: DataFrame, entries: list, first_seq: int) -> DataFrame:

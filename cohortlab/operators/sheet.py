@@ -20,7 +20,7 @@ from cohortlab.constants import (NUMERIC_COLUMNS, POPULATIONS, REQUIRED_FIELDS,
                                  RESPONSE_VALUES, SEX_VALUES, SHEET_COLUMNS, SUBJECT_ATTRIBUTES)
 from cohortlab.functions.expressions import (array_of_names, decimal_value, first_match,
                                              null_tokens)
-from cohortlab.operators.sizing import join_small_or_salted, row_count_at_most
+from cohortlab.operators.sizing import join_small_or_salted, materialize
 
 ORDER_KEY = ("landed_at", "source_file", "line_no")
 PARSED_COLUMNS = ["source_file", "line_no", *SHEET_COLUMNS, "landed_at", "bad_fields"]
@@ -192,12 +192,20 @@ def loadable_rows(sheet: DataFrame, check_subjects: bool = True) -> DataFrame:
 def dim_projects(loadable: DataFrame) -> DataFrame:
     """Distinct project names with ids 1..k in code-point order of the name.
 
-    The numbering window has no partition key, so it runs on the distinct
-    names only: a dimension of projects, not of rows.
+    The names are sorted into ranges, each range is numbered by its own task,
+    and the sizes of the lower ranges shift its numbers. The only window
+    without a partition key sees one row per range.
     """
     names = loadable.select(F.col("project").alias("project_name")).distinct()
-    w = Window.orderBy("project_name")
-    return names.select(F.row_number().over(w).cast("long").alias("project_id"), "project_name")
+    ranged = materialize(names.orderBy("project_name")
+                         .select("project_name", F.spark_partition_id().alias("_range")))
+    lower = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_range", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_offset")))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy("project_name"))
+    return (ranged.withColumn("_within", within).join(offsets, "_range")
+            .select((F.col("_offset") + F.col("_within")).cast("long").alias("project_id"),
+                    "project_name"))
 
 
 def dim_subjects(loadable: DataFrame, projects: DataFrame) -> DataFrame:
@@ -207,14 +215,10 @@ def dim_subjects(loadable: DataFrame, projects: DataFrame) -> DataFrame:
     first = (loadable.groupBy("subject").agg(F.min_by(attrs, key).alias("_a"))
              .select(F.col("subject").alias("subject_id"), "_a.*"))
     ids = projects.select("project_id", F.col("project_name").alias("project"))
-    return (first.join(F.broadcast(ids) if _small(ids) else ids, "project", "inner")
+    return (first.join(ids, "project")
             .select("subject_id", "project_id", "condition", "age", "sex", "response"))
 
 
-def _small(df: DataFrame, limit: int = 1_000_000) -> bool:
-    return row_count_at_most(df, limit) is not None
-
-
 def dim_samples(loadable: DataFrame) -> DataFrame:
     """One row per loadable sample with its subject, treatment, type and time."""
     return loadable.select(F.col("sample").alias("sample_id"), F.col("subject").alias("subject_id"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.session import checkpoint_root
+from cohortlab.session import checkpoint_root, new_work_dir
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> int | None:
@@ -43,6 +43,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write df once as Parquet into the shared work folder and read it back.
+
+    For large intermediates with several readers: each reads only the columns
+    it needs, and nothing below is computed again.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_small_or_salted(big: DataFrame, small: DataFrame, key: str, how: str,
                          max_rows: int, salt_cols: list[str], salts: int = 32) -> DataFrame:
     """Join a big side to a derived small side on key, safe when one key is hot.

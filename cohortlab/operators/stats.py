@@ -52,30 +52,40 @@ def arm_histogram(df: DataFrame, group_cols: Sequence[str], value_col: str = "pe
             .agg(F.count_if(arm == a).alias("n_a"), F.count_if(arm == b).alias("n_b")))
 
 
-def midranks(hist: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Add `k` (rows with the value) and `midrank` to the histogram rows.
+def running_counts(hist: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Add `k` (rows with the value), `upto_a` and `upto_b` to the histogram rows.
 
-    midrank = (rows below the value) + (k + 1) / 2 in the pooled, per-group
-    order; rows with a NULL value are kept with a NULL midrank. Values are cut
-    into ordered buckets of width 0.01; each bucket is ranked by its own window
-    partition and shifted by the rows of all lower buckets of its group.
+    upto_a and upto_b count each arm's rows up to and including the value, in
+    the order of its group, NULL values last. Values are cut into ordered
+    buckets of width 0.01; each bucket is summed by its own window partition
+    and shifted by the rows of all lower buckets of its group.
     """
     g = list(group_cols)
     h = (hist.withColumn("k", F.col("n_a") + F.col("n_b"))
          .withColumn("_bucket", F.floor(F.col("value") / F.lit(BUCKET_WIDTH)).cast("long")))
-    per_bucket = h.groupBy(*g, "_bucket").agg(F.sum("k").alias("_bucket_rows"))
+    per_bucket = h.groupBy(*g, "_bucket").agg(F.sum("n_a").alias("_a"), F.sum("n_b").alias("_b"))
     wb = Window.partitionBy(*g).orderBy(F.asc_nulls_last("_bucket")).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        *g, "_bucket", F.coalesce(F.sum("_bucket_rows").over(wb), F.lit(0)).alias("_offset"))
+        *g, "_bucket", *[F.coalesce(F.sum(f"_{x}").over(wb), F.lit(0)).alias(f"_below_{x}")
+                         for x in "ab"])
     wv = Window.partitionBy(*g, "_bucket").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = h.withColumn("_cum", F.sum("k").over(wv))
-    ranked = _join_on(ranked, offsets, g + ["_bucket"])
-    midrank = (F.col("_offset") + F.col("_cum")).cast("double") \
-        - (F.col("k") - 1).cast("double") / 2.0
-    return (ranked.withColumn("midrank", F.when(F.col("value").isNotNull(), midrank))
-            .drop("_bucket", "_cum", "_offset"))
+    summed = h.select("*", *[F.sum(f"n_{x}").over(wv).alias(f"_in_{x}") for x in "ab"])
+    joined = _join_on(summed, offsets, g + ["_bucket"])
+    return joined.select(*hist.columns, "k", *[
+        (F.col(f"_below_{x}") + F.col(f"_in_{x}")).alias(f"upto_{x}") for x in "ab"])
+
+
+def midranks(hist: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """The running counts plus `midrank` = (rows below the value) + (k + 1) / 2, both arms pooled.
+
+    Rows with a NULL value are kept with a NULL midrank.
+    """
+    upto = (F.col("upto_a") + F.col("upto_b")).cast("double")
+    midrank = upto - (F.col("k") - 1).cast("double") / 2.0
+    return running_counts(hist, group_cols).withColumn(
+        "midrank", F.when(F.col("value").isNotNull(), midrank))
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"):
@@ -99,23 +109,31 @@ def rank_summary(hist: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Per group: arm sizes, U1, tie term, largest tie and exact arm medians.
 
     rows_a/rows_b count every row of the arm, NULL values included; n1/n2 count
-    the non-NULL values the test uses. One aggregate over the ranked histogram,
-    which the rank window already partitions by group.
+    the non-NULL values the test uses. A median is the mean of the two values
+    at which the arm's running count reaches its middle, so no task holds an
+    arm's values.
     """
     g = list(group_cols)
-    ranked = midranks(hist, g)
     present = F.col("value").isNotNull()
-    kd = F.col("k").cast("double")
-    out = ranked.groupBy(*g).agg(
+    sizes = hist.groupBy(*g).agg(
         F.sum("n_a").cast("long").alias("rows_a"), F.sum("n_b").cast("long").alias("rows_b"),
-        F.sum(F.when(~present, F.col("k")).otherwise(0)).cast("long").alias("null_rows"),
+        F.sum(F.when(~present, F.col("n_a") + F.col("n_b")).otherwise(0)).cast("long").alias("null_rows"),
         F.sum(F.when(present, F.col("n_a")).otherwise(0)).cast("long").alias("n1"),
-        F.sum(F.when(present, F.col("n_b")).otherwise(0)).cast("long").alias("n2"),
+        F.sum(F.when(present, F.col("n_b")).otherwise(0)).cast("long").alias("n2"))
+    ranked = _join_on(midranks(hist, g), sizes, g)
+    kd = F.col("k").cast("double")
+
+    def reached(upto: str, n: str, odd: int):
+        middle = F.when((2 * F.col(upto) >= F.col(n) + odd) & (F.col(n) > 0), F.col("value"))
+        return F.min(middle)
+
+    # Positions ceil(n / 2) and floor(n / 2) + 1: upto >= n / 2 and upto >= (n + 1) / 2.
+    medians = [((reached(f"upto_{x}", n, 0) + reached(f"upto_{x}", n, 1)) / 2.0).alias(f"median_{x}")
+               for x, n in (("a", "n1"), ("b", "n2"))]
+    out = ranked.groupBy(*g, *[c for c in sizes.columns if c not in g]).agg(
         F.sum(F.col("n_a").cast("double") * F.col("midrank")).alias("_r1"),
         F.sum(F.when(present, kd * kd * kd - kd)).alias("ties"),
-        F.max(F.when(present, F.col("k"))).alias("max_tie"),
-        F.percentile(F.col("value"), F.lit(0.5), F.col("n_a")).alias("median_a"),
-        F.percentile(F.col("value"), F.lit(0.5), F.col("n_b")).alias("median_b"))
+        F.max(F.when(present, F.col("k"))).alias("max_tie"), *medians)
     n1 = F.col("n1").cast("double")
     return out.withColumn("u1", F.col("_r1") - n1 * (n1 + 1) / 2.0).drop("_r1")
 
@@ -215,23 +233,41 @@ def mann_whitney_exact(cohort: DataFrame, populations: DataFrame, value_col: str
                     F.col("p_method").alias("p_value"), "population_id")
 
 
-def compare_from_histogram(hist: DataFrame, populations: DataFrame,
-                           group_cols: Sequence[str] = (), alpha: float = ALPHA,
-                           groups: DataFrame | None = None) -> DataFrame:
-    """Comparison rows from an arm histogram keyed by (groups..., population, value)."""
+def arm_tests(hist: DataFrame, populations: DataFrame, group_cols: Sequence[str] = (),
+              groups: DataFrame | None = None) -> DataFrame:
+    """Unrounded comparison rows from an arm histogram keyed by (groups..., population, value).
+
+    A NULL value or an empty arm makes method and p_value NULL. groups names
+    the groups to report (default: those of the histogram).
+    """
     if group_cols and groups is None:
         groups = hist.select(*group_cols).distinct()
     s = _summaries(hist, group_cols, population_frame(populations), groups)
     defined = (F.col("rows_a") > 0) & (F.col("rows_b") > 0) & (F.col("null_rows") == 0)
-    p_raw = F.when(defined, F.col("p_method"))
     return s.select(
         *group_cols, "population",
         F.col("rows_a").alias("n_responders"), F.col("rows_b").alias("n_non_responders"),
-        round_half_even("median_a", 2).alias("median_responder"),
-        round_half_even("median_b", 2).alias("median_non_responder"),
-        round_half_even(p_raw, 4).alias("p_value"),
-        F.coalesce(p_raw < F.lit(alpha), F.lit(False)).alias("significant"),
-        "population_id")
+        F.col("median_a").alias("median_responder"), F.col("median_b").alias("median_non_responder"),
+        F.when(defined, F.col("method")).alias("method"),
+        F.when(defined, F.col("p_method")).alias("p_value"), "population_id")
+
+
+def rounded_tests(tests: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Medians to 2 decimals, p to 4, and significance judged before rounding."""
+    return tests.select(*[
+        round_half_even(c, 2).alias(c) if c.startswith("median_") else
+        round_half_even(c, 4).alias(c) if c == "p_value" else F.col(c) for c in tests.columns],
+        F.coalesce(F.col("p_value") < F.lit(alpha), F.lit(False)).alias("significant"))
+
+
+def compare_from_histogram(hist: DataFrame, populations: DataFrame,
+                           group_cols: Sequence[str] = (), alpha: float = ALPHA,
+                           groups: DataFrame | None = None) -> DataFrame:
+    """Rounded comparison rows from an arm histogram keyed by (groups..., population, value)."""
+    out = rounded_tests(arm_tests(hist, populations, group_cols, groups), alpha)
+    return out.select(*group_cols, "population", "n_responders", "n_non_responders",
+                      "median_responder", "median_non_responder", "p_value", "significant",
+                      "population_id")
 
 
 def compare_arms(cohort: DataFrame, populations: DataFrame, group_cols: Sequence[str] = (),

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from cohortlab.constants import POPULATIONS, RESPONDER_COHORT
 from cohortlab.functions.expressions import percent_of
-from cohortlab.operators import cohorts, quality, sheet, stats
+from cohortlab.operators import cohorts, quality, sheet, stats, trends
+from cohortlab.operators.sizing import materialize, stored
+from cohortlab.session import checkpoint_root
+from cohortlab.sources.store import write_csv
 from cohortlab.sources.tables import read_count_sheet, read_sheet_files
 
 
@@ -136,6 +139,40 @@ def sheet_to_report(spark: SparkSession, root: str) -> DataFrame:
     return sheet_comparison(current)
 
 
+def corrections_report(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
+    """What re-sent samples changed in the responder comparison, per population.
+
+    The comparison from first deliveries is published as CSV, then replaced by
+    that from the latest ones at the same path (default: a fixed folder under
+    the checkpoint root).
+    """
+    path = report_path or f"{checkpoint_root(spark).rstrip('/')}/cohortlab-corrected-comparison"
+    passing = sheet.passing_rows(read_count_sheet(spark, root), check_subjects=False)
+    ends = stored(trends.corrections(passing, POPULATIONS), "corrections")
+    moved = ~F.col("arm_before").eqNullSafe(F.col("arm_after")) | (
+        F.col("arm_after").isNotNull()
+        & ~F.col("percentage_before").eqNullSafe(F.col("percentage_after")))
+    out = populations_frame(spark).select(F.col("population_name").alias("population")).join(
+        ends.groupBy("population").agg(F.count_if(moved).alias("n_changed")), "population", "left")
+    compared = ("median_responder", "median_non_responder", "p_value", "significant")
+    for which in ("before", "after"):
+        arms = ends.where(F.col(f"arm_{which}").isNotNull()).select(
+            "population", F.col(f"arm_{which}").alias("response"),
+            F.col(f"percentage_{which}").alias("percentage"))
+        # Computed in full before the published files are touched.
+        report = materialize(stats.compare_arms(arms, populations_frame(spark)))
+        write_csv(stats.order_comparison(report).drop("population_id").coalesce(1), path)
+        out = out.join(report.select("population", *[F.col(c).alias(f"{c}_{which}") for c in compared]),
+                       "population")
+    return out.select("population", F.coalesce("n_changed", F.lit(0)).alias("n_changed"),
+                      *[f"{c}_{w}" for c in compared for w in ("before", "after")])
+
+
+def control_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Deviation of the control subject's composition in each delivered file."""
+    return trends.control_drift(read_count_sheet(spark, root), read_sheet_files(spark, root))
+
+
 def sheet_landing_days(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the landing-day quality monitor (rows per landing day and rule)."""
     tagged = sheet.tag_row_rules(sheet.parse_rows(read_count_sheet(spark, root)))

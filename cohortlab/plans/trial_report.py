@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from cohortlab.constants import (BASELINE_COHORT, MEAN_COUNT_COHORT, RESPONDER_COHORT,
                                  RESPONSE_VALUES)
-from cohortlab.operators import approx, cohorts, composition, mixed_model, quality, stats
+from cohortlab.operators import (approx, cohorts, composition, mixed_model, quality, response_model,
+                                 stats, trends)
+from cohortlab.operators.sizing import materialize
+from cohortlab.session import new_work_dir
 from cohortlab.sources.tables import read_trial_tables
 
 
@@ -198,6 +201,36 @@ def subject_level_comparison(spark: SparkSession, root: str) -> DataFrame:
     return stats.order_comparison(out).drop("population_id")
 
 
+def compare_by_slice(spark: SparkSession, root: str) -> DataFrame:
+    """The responder comparison within each project, sex and timepoint, with the test used.
+
+    Small slices without ties get exact p-values; no slice is left out.
+    """
+    t, c = _responders(spark, root)
+    g = ["project", "sex", "time_from_treatment_start"]
+    hist = materialize(stats.arm_histogram(c, [*g, "population"]))
+    return stats.rounded_tests(stats.arm_tests(hist, t.populations, g)).drop("population_id")
+
+
+def change_from_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """How far each population's share moved since treatment start, responders against others."""
+    t, c = _responders(spark, root)
+    return trends.change_from_baseline(c, t.populations).drop("population_id")
+
+
+def predict_response(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Probability of response of every baseline subject, from its blood composition.
+
+    The fitted model is stored under model_path (default: a new folder under
+    the checkpoint root), so that later subjects can be scored with it.
+    """
+    t, a = _analysis(spark, root, **BASELINE_COHORT)
+    subjects = response_model.composition_features(a, t.populations)
+    model = response_model.fit(subjects)
+    response_model.save(spark, model, model_path or new_work_dir(spark, "response-model"))
+    return response_model.score(subjects, model)
+
+
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each stored table and of the two main derived results."""
     t = read_trial_tables(spark, root)
