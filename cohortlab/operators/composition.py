@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.expressions import percent_of
-from cohortlab.operators.sizing import broadcast_if_small
 
 FREQUENCY_COLUMNS = ["sample", "total_count", "population", "count", "percentage"]
 
@@ -23,10 +22,6 @@ ANALYSIS_COLUMNS = ["sample", "subject", "project", "condition", "sex", "respons
                     "sample_type", "time_from_treatment_start", "population", "count",
                     "total_count", "percentage"]
 
-# Small dimensions; broadcast only behind a checked row count.
-MAX_BROADCAST_POPULATIONS = 10_000
-MAX_BROADCAST_PROJECTS = 1_000_000
-
 
 def sample_totals(counts: DataFrame) -> DataFrame:
     """One row per sample with the exact sum of its counts (zero totals kept)."""
@@ -45,9 +40,7 @@ def relative_frequencies(counts: DataFrame, populations: DataFrame) -> DataFrame
     Totals sum every count row of the sample, before the population lookup;
     rows whose population is not declared are dropped after that.
     """
-    pops = broadcast_if_small(
-        populations.select("population_id", F.col("population_name").alias("population")),
-        MAX_BROADCAST_POPULATIONS)
+    pops = populations.select("population_id", F.col("population_name").alias("population"))
     totals = with_sample_totals(counts.select("sample_id", "population_id", "count"))
     return (totals.join(pops, "population_id", "inner")
             .select(F.col("sample_id").alias("sample"), "total_count", "population", "count",
@@ -56,9 +49,7 @@ def relative_frequencies(counts: DataFrame, populations: DataFrame) -> DataFrame
 
 def sample_metadata(projects: DataFrame, subjects: DataFrame, samples: DataFrame) -> DataFrame:
     """One row per stored sample whose subject and project exist, with their attributes."""
-    proj = broadcast_if_small(
-        projects.select("project_id", F.col("project_name").alias("project")),
-        MAX_BROADCAST_PROJECTS)
+    proj = projects.select("project_id", F.col("project_name").alias("project"))
     subj = subjects.select(F.col("subject_id").alias("subject"), "project_id", "condition",
                            "sex", "response")
     samp = samples.select(F.col("sample_id").alias("sample"), F.col("subject_id").alias("subject"),
@@ -97,7 +88,7 @@ def analysis_table(tables, sample_filter: Column | None = None) -> DataFrame:
 
 def sample_ids(counts: DataFrame, populations: DataFrame) -> DataFrame:
     """Distinct samples that have frequency rows (a count row with a declared population)."""
-    pops = broadcast_if_small(populations.select("population_id"), MAX_BROADCAST_POPULATIONS)
+    pops = populations.select("population_id")
     return (counts.select("sample_id", "population_id")
             .join(pops, "population_id", "left_semi")
             .select(F.col("sample_id").alias("sample")).distinct())

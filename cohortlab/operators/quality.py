@@ -18,7 +18,6 @@ from cohortlab.constants import (CANONICAL_VALUES, MISSING_TOKENS, POPULATIONS,
 from cohortlab.functions.expressions import array_of_names, decimal_value, is_decimal_text
 from cohortlab.functions.text import normalize_text, normalize_udf
 from cohortlab.operators.sheet import ORDER_KEY, missing_columns, parse_rows
-from cohortlab.operators.sizing import broadcast_if_small
 
 
 
@@ -121,8 +120,8 @@ def duplicate_samples(sheet: DataFrame) -> DataFrame:
     version = F.struct(*[F.col(x) for x in SHEET_COLUMNS])
     return (parsed.groupBy("sample")
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.size(F.collect_set(version)).cast("long").alias("n_versions"),
-                 F.size(F.collect_set("source_file")).cast("long").alias("n_files"),
+                 F.count_distinct(version).alias("n_versions"),
+                 F.count_distinct("source_file").alias("n_files"),
                  F.min("landed_at").alias("first_landed_at"),
                  F.max("landed_at").alias("last_landed_at"))
             .where(F.col("n_rows") >= 2))
@@ -160,11 +159,12 @@ def bad_count_values(sheet: DataFrame) -> DataFrame:
 def subject_conflicts(sheet: DataFrame, attributes: Sequence[str] = SUBJECT_ATTRIBUTES):
     """(subject, column) pairs with two or more distinct non-NULL values, values sorted."""
     parsed = parse_rows(sheet).where(F.col("subject").isNotNull())
-    per_subject = parsed.groupBy("subject").agg(
-        *[F.collect_set(F.col(a).cast("string")).alias(a) for a in attributes])
-    arr = F.array(*[F.struct(F.lit(a).alias("column"), F.array_sort(F.col(a)).alias("values"))
+    arr = F.array(*[F.struct(F.lit(a).alias("column"), F.col(a).cast("string").alias("value"))
                     for a in attributes])
-    return (per_subject.select("subject", F.inline(arr))
+    # Repeats go before the shuffle, so a subject's tasks see each of its values once.
+    seen = parsed.select("subject", F.inline(arr)).where(F.col("value").isNotNull()).distinct()
+    return (seen.groupBy("subject", "column")
+            .agg(F.array_sort(F.collect_list("value")).alias("values"))
             .withColumn("n_values", F.size("values").cast("long"))
             .where(F.col("n_values") >= 2)
             .select("subject", "column", "n_values", "values"))
@@ -240,7 +240,7 @@ def orphan_keys(tables) -> DataFrame:
                 "trial_subjects.subject_id"),
         orphans(t.counts, "sample_id", t.samples, "sample_id", "cell_counts.sample_id",
                 "trial_samples.sample_id"),
-        orphans(t.counts, "population_id", broadcast_if_small(t.populations, 10_000),
+        orphans(t.counts, "population_id", t.populations,
                 "population_id", "cell_counts.population_id", "cell_populations.population_id"),
     ]
     out = parts[0]

@@ -20,7 +20,7 @@ from cohortlab.constants import (NUMERIC_COLUMNS, POPULATIONS, REQUIRED_FIELDS,
                                  RESPONSE_VALUES, SEX_VALUES, SHEET_COLUMNS, SUBJECT_ATTRIBUTES)
 from cohortlab.functions.expressions import (array_of_names, decimal_value, first_match,
                                              null_tokens)
-from cohortlab.operators.sizing import join_small_or_salted, materialize
+from cohortlab.operators.sizing import broadcast_if_small, materialize
 
 ORDER_KEY = ("landed_at", "source_file", "line_no")
 PARSED_COLUMNS = ["source_file", "line_no", *SHEET_COLUMNS, "landed_at", "bad_fields"]
@@ -30,9 +30,6 @@ ROW_RULES = ("null_sample", "null_subject", "bad_sex", "bad_response", "unparsea
              "missing_count", "negative_count", "missing_field", "negative_age")
 SUBJECT_CONFLICT = "subject_conflict"
 
-# Conflicting subjects are broadcast up to this many; beyond, the join is salted.
-MAX_BROADCAST_SUBJECTS = 1_000_000
-
 
 def missing_columns(sheet: DataFrame, required: Sequence[str] = SHEET_COLUMNS) -> list[str]:
     """Required column names (exact, case-sensitive) absent from the sheet, sorted."""
@@ -132,9 +129,10 @@ def tag_rules(parsed_rows: DataFrame) -> DataFrame:
     """
     tagged = tag_row_rules(parsed_rows)
     conflicts = subject_conflict_flags(tagged.where(F.col("rule").isNull()))
-    conflicts = conflicts.withColumn("_conflict", F.lit(True))
-    joined = join_small_or_salted(tagged, conflicts, "subject", "left", MAX_BROADCAST_SUBJECTS,
-                                  salt_cols=["source_file", "line_no"])
+    # Rows stay where they are unless the conflicting subjects are many; then the
+    # join splits a hot subject's rows over several tasks.
+    conflicts = broadcast_if_small(materialize(conflicts.withColumn("_conflict", F.lit(True))))
+    joined = tagged.join(conflicts, "subject", "left")
     rule = F.when(F.col("rule").isNull() & F.coalesce(F.col("_conflict"), F.lit(False)),
                   F.lit(SUBJECT_CONFLICT)).otherwise(F.col("rule"))
     return joined.withColumn("rule", rule).drop("_conflict")

@@ -1,8 +1,8 @@
-"""Size checks that guard every broadcast and every driver-side read.
+"""Stored intermediates, and the size check that guards every explicit broadcast.
 
-A side is broadcast only after a bounded count proves it small; otherwise the
-plan is left to adaptive execution (sort-merge join with skew splitting).
-Driver-side reads are likewise limited to dimensions with a checked bound.
+A derived side is broadcast only after its measured bytes prove it small;
+otherwise the plan is left to adaptive execution, whose sort-merge joins split
+hot keys. Tables read from files need no hint: Spark knows their size.
 """
 
 from __future__ import annotations
@@ -13,23 +13,17 @@ from pyspark.sql import functions as F
 from cohortlab.session import checkpoint_root, new_work_dir
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> int | None:
-    """The row count when it is at most limit, else None (reads at most limit + 1 rows)."""
-    n = df.limit(limit + 1).count()
-    return n if n <= limit else None
+# Largest derived side that is broadcast, in bytes of its values.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast df only when it provably holds at most max_rows rows."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) is not None else df
-
-
-def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a dimension known to be small; refuse when it is larger than max_rows."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
-    return rows
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast a stored side only when its values take at most max_bytes."""
+    width = F.lit(0)
+    for name, kind in df.dtypes:
+        width = width + (F.coalesce(F.octet_length(name), F.lit(0)) if kind == "string" else F.lit(16))
+    total = df.agg(F.sum(width.cast("long"))).first()[0] or 0
+    return F.broadcast(df) if total <= max_bytes else df
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -52,22 +46,3 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def join_small_or_salted(big: DataFrame, small: DataFrame, key: str, how: str,
-                         max_rows: int, salt_cols: list[str], salts: int = 32) -> DataFrame:
-    """Join a big side to a derived small side on key, safe when one key is hot.
-
-    The small side is materialised and broadcast when a bounded count proves it
-    small. Beyond that, each small row is replicated over `salts` salt values
-    and each big row takes the salt hash(salt_cols) mod salts, so a key holding
-    a large share of the big side is spread over `salts` tasks instead of one.
-    The salt is a deterministic function of the row, so a retried task
-    reproduces its shuffle output exactly.
-    """
-    small = materialize(small)
-    if row_count_at_most(small, max_rows) is not None:
-        return big.join(F.broadcast(small), key, how)
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts)).cast("int")
-    return big.withColumn("_salt", salt).join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -380,7 +380,7 @@ def box_outliers(cohort: DataFrame, keys: Sequence[str] = ("population", "respon
         *row_cols, *keys, value_col, F.round(F.col(value_col) * BOX_SCALE).cast("long").alias("s"))
     hist = materialize(_scaled_histogram(rows.select(*keys, "s"), keys))
     # One row per group: the rows stay where they are, however large a group is.
-    bounds = broadcast_if_small(materialize(_box_bounds(hist, None, keys, None)), 100_000)
+    bounds = broadcast_if_small(materialize(_box_bounds(hist, None, keys, None)))
     s = F.col("s").cast("double")
     side = F.when(s < F.col("lo_fence"), F.lit("low")).when(s > F.col("hi_fence"), F.lit("high"))
     return (_join_on(rows, bounds, keys).withColumn("side", side)

@@ -1,9 +1,8 @@
 """The report job and the partitioned export of the analysis table.
 
-The report job reads the stored tables once, materialises the analysis table
-with a reliable checkpoint (written to the cluster's shared checkpoint
-folder, so a lost executor does not force a recompute from the sources), and
-derives every result from it. Results are written as CSV under a new run
+The report job reads the stored tables once, writes the analysis table as
+Parquet into the cluster's shared work folder, and derives every result from
+it, each reading only the columns and rows it needs. Results are written as CSV under a new run
 folder that is published only when all of them are complete.
 """
 
@@ -13,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import cohorts, composition, stats
-from cohortlab.session import checkpoint_root, new_work_dir
+from cohortlab.operators.sizing import stored
+from cohortlab.session import new_work_dir
 from cohortlab.sources.store import write_report
 from cohortlab.sources.tables import read_trial_tables
 
@@ -45,26 +45,23 @@ def report_results(tables, analysis: DataFrame) -> dict[str, DataFrame]:
 
 def run_report(spark: SparkSession, tables_root: str, out_root: str) -> DataFrame:
     """Compute and write every result; one row per result with the rows written."""
-    checkpoint_root(spark)
     tables = read_trial_tables(spark, tables_root)
-    analysis = composition.analysis_table(tables).checkpoint(eager=True)
+    analysis = stored(composition.analysis_table(tables), "analysis")
     written = write_report(spark, out_root, report_results(tables, analysis))
     rows = [(name, int(written["counts"][name])) for name in REPORT_RESULTS]
     return spark.createDataFrame(rows, "result string, n_rows long")
 
 
-def export_by_project(spark: SparkSession, tables_root: str, out_path: str,
-                      spread: int = 16) -> DataFrame:
+def export_by_project(spark: SparkSession, tables_root: str, out_path: str) -> DataFrame:
     """Write the analysis table partitioned by project, replacing only the written partitions.
 
-    Rows are spread over `spread` writers per project by a hash of the sample,
-    so a project holding a large share of the rows is not written by one task.
+    Writers take equal ranges of (project, sample), so a project has as many as
+    its share of the rows calls for.
     Returns, per project, the rows written and the distinct samples, read back
     from the dataset.
     """
     analysis = composition.analysis_table(read_trial_tables(spark, tables_root))
-    salted = analysis.repartition("project", F.pmod(F.xxhash64("sample"), F.lit(spread)))
-    (salted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (analysis.repartitionByRange("project", "sample").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("project").parquet(out_path))
     projects = analysis.select("project").distinct()
     # With its schema given, a project named 001 stays text.

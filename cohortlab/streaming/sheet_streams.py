@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,12 @@ class BatchLog:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={int(batch_id)}")
 
+    def complete(self) -> list[int]:
+        """Ids of the batches that are fully written."""
+        return [int(name.split("=", 1)[1]) for name in files.list_dirs(self.spark, self.path)
+                if name.startswith(f"{BATCH_COLUMN}=")
+                and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS")]
+
     def read(self) -> DataFrame:
         """All rows with their batch id; empty (with the schema) before any batch."""
         if not files.list_dirs(self.spark, self.path):
@@ -57,69 +63,47 @@ class BatchLog:
                 .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
-class BucketedCurrent:
-    """The current row of each sample, kept as hash buckets rewritten only where samples change.
+class CurrentRows:
+    """The current row of each sample: the rows each micro-batch changed, merged on read.
 
-    Layout: path/batch_id=N/bucket=B/ holds the full current content of bucket
-    B as of micro-batch N. A batch reads the latest folder of each bucket its
-    keys fall in, merges its rows, and writes those buckets under its own batch
-    id, so its cost follows the buckets it touches, not the whole table, and a
-    replayed batch overwrites exactly what it wrote before.
+    A batch writes only its changed rows, once. Every snapshot_every batches the
+    merged rows are written as a snapshot, from which later reads start, so
+    reading never goes through the whole history. A replayed batch overwrites
+    what it wrote before and reads only what earlier batches wrote.
     """
 
-    key = "sample"
-
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 64):
-        self.spark, self.path, self.n_buckets = spark, path.rstrip("/"), int(n_buckets)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.n_buckets)).cast("int")
-
-    def _latest_folders(self, before: int | None = None) -> dict[int, str]:
-        latest: dict[int, tuple[int, str]] = {}
-        for name in files.list_dirs(self.spark, self.path):
-            if not name.startswith(f"{BATCH_COLUMN}="):
-                continue
-            batch = int(name.split("=", 1)[1])
-            if before is not None and batch >= before:
-                continue
-            for sub in files.list_dirs(self.spark, f"{self.path}/{name}"):
-                if sub.startswith("bucket="):
-                    b = int(sub.split("=", 1)[1])
-                    if b not in latest or latest[b][0] < batch:
-                        latest[b] = (batch, f"{self.path}/{name}/{sub}")
-        return {b: p for b, (_, p) in latest.items()}
-
-    def _read(self, folders: list[str], schema: T.StructType) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def upsert(self, updates: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Merge updates; return (replaced rows, new rows) of the keys they touch."""
-        schema = updates.schema
-        cols = updates.columns
-        tagged = updates.withColumn("bucket", self._bucket())
-        touched = [int(r[0]) for r in tagged.select("bucket").distinct().collect()]
-        folders = self._latest_folders(before=int(batch_id))
-        old = self._read([folders[b] for b in touched if b in folders], schema)
-        merged = sheet.latest_per_sample(old.unionByName(updates), cols)
-        out = f"{self.path}/{BATCH_COLUMN}={int(batch_id)}"
-        if touched:
-            merged.withColumn("bucket", self._bucket()).write.mode("overwrite") \
-                .partitionBy("bucket").parquet(out)
-        keys = updates.select(self.key).distinct()
-        written = self._read([f"{out}/bucket={b}" for b in touched], schema) if touched \
-            else self.spark.createDataFrame([], schema)
-        replaced = old.join(keys, self.key, "left_semi")
-        current = written.join(keys, self.key, "left_semi")
-        return replaced, current
-
-    def read(self, schema: T.StructType | str) -> DataFrame:
-        """The current rows: the latest folder of every bucket."""
-        if isinstance(schema, str):
-            schema = self.spark.createDataFrame([], schema).schema
-        return self._read(sorted(self._latest_folders().values()), schema)
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str,
+                 snapshot_every: int = 50):
+        self.spark, self.path, self.snapshot_every = spark, path.rstrip("/"), int(snapshot_every)
+        self.changes = BatchLog(spark, f"{self.path}/changes", schema)
+        self.snapshots = BatchLog(spark, f"{self.path}/snapshots", schema)
+
+    def upsert(self, updates: DataFrame, batch_id: int) -> None:
+        """Store the rows of the samples that changed in this batch."""
+        self.changes.write(updates, batch_id)
+        if (int(batch_id) + 1) % self.snapshot_every == 0:
+            self.snapshots.write(self.before(int(batch_id) + 1, snapshots_before=int(batch_id)), batch_id)
+
+    def changed(self, batch_id: int) -> DataFrame:
+        """The rows that this batch wrote."""
+        return self.changes.read().where(F.col(BATCH_COLUMN) == int(batch_id)).drop(BATCH_COLUMN)
+
+    def replaced(self, batch_id: int) -> DataFrame:
+        """What the samples that this batch changed held before it."""
+        return self.before(batch_id).join(self.changed(batch_id).select("sample"), "sample", "left_semi")
+
+    def before(self, batch_id: int | None = None, snapshots_before: int | None = None) -> DataFrame:
+        """Each sample's row as earlier batches left it (default: all batches)."""
+        limit = batch_id if snapshots_before is None else snapshots_before
+        bases = [b for b in self.snapshots.complete() if limit is None or b < limit]
+        base = max(bases, default=-1)
+        rows = self.changes.read().where(F.col(BATCH_COLUMN) > base)
+        if batch_id is not None:
+            rows = rows.where(F.col(BATCH_COLUMN) < int(batch_id))
+        if base >= 0:
+            rows = rows.unionByName(self.snapshots.read().where(F.col(BATCH_COLUMN) == base))
+        columns = [c for c in rows.columns if c != BATCH_COLUMN]
+        return sheet.latest_per_sample(rows, columns)
 
 
 def sheet_stream(spark: SparkSession, source: str, schema: T.StructType | None = None,
@@ -182,18 +166,17 @@ class SheetIngest:
     Row rules are those of the batch quarantine except the subject-conflict
     check, which needs every row of a subject and so cannot be decided on
     arrival. The latest row per sample lives in Spark's state store; each
-    micro-batch's changed samples are merged into a bucketed current table,
-    and the responder comparison is kept as a histogram updated by deltas
-    (new rows added, replaced rows removed), so a batch costs the buckets and
-    histogram it touches rather than a recompute over every sample.
+    micro-batch writes the rows of the samples it changed, and the responder
+    comparison is kept as a histogram updated by deltas (new rows added,
+    replaced rows removed).
     """
 
     def __init__(self, spark: SparkSession, source: str, work_dir: str,
                  schema: T.StructType | None = None, max_files_per_trigger: int | None = None,
-                 n_buckets: int = 64):
+                 snapshot_every: int = 50):
         self.spark, self.source, self.work = spark, source, work_dir.rstrip("/")
         self.schema, self.max_files = schema, max_files_per_trigger
-        self.current = BucketedCurrent(spark, f"{self.work}/current", n_buckets)
+        self.current = CurrentRows(spark, f"{self.work}/current", CURRENT_SCHEMA, snapshot_every)
         self.quarantine_log = BatchLog(spark, f"{self.work}/quarantine", QUARANTINE_SCHEMA)
         self.freq_log = BatchLog(spark, f"{self.work}/frequencies", FREQ_SCHEMA)
         self.hist_log = BatchLog(spark, f"{self.work}/histogram", HIST_SCHEMA)
@@ -213,11 +196,12 @@ class SheetIngest:
         latest = sheet.latest_per_sample(good)
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
-            replaced, current = self.current.upsert(batch, batch_id)
+            self.current.upsert(batch, batch_id)
             if frequencies:
-                self.freq_log.write(_frequency_rows(current), batch_id)
+                self.freq_log.write(_frequency_rows(self.current.changed(batch_id)), batch_id)
             if comparison:
-                delta = (cohort_histogram(current, 1).unionByName(cohort_histogram(replaced, -1))
+                delta = (cohort_histogram(self.current.changed(batch_id), 1)
+                         .unionByName(cohort_histogram(self.current.replaced(batch_id), -1))
                          .groupBy("population", "value")
                          .agg(F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b"))
                          .where((F.col("n_a") != 0) | (F.col("n_b") != 0)))
@@ -249,7 +233,7 @@ class SheetIngest:
 
     def current_rows(self) -> DataFrame:
         """Each sample's current passing row (greatest landed_at, source_file, line_no)."""
-        return self.current.read(CURRENT_SCHEMA)
+        return self.current.before()
 
     def quarantined(self) -> DataFrame:
         return self.quarantine_log.read().drop(BATCH_COLUMN)

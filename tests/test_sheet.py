@@ -202,13 +202,13 @@ def test_normalisation_round_trip(spark):
         sorted(map(tuple, loadable.select(*cols).collect()))
 
 
-def test_salted_conflict_join_matches_broadcast(spark, monkeypatch):
+def test_conflict_join_is_the_same_without_a_broadcast(spark, monkeypatch):
     rows = [base(sample=f"s{i}", subject="hot", age="50") for i in range(30)]
     rows += [base(sample="t1", subject="sbj9", age="40"),
              base(sample="t2", subject="sbj9", age="41")]
     raw = sheet_rows(spark, rows)
     broadcast = sorted(map(tuple, sheet.quarantine_rows(raw).collect()))
-    monkeypatch.setattr(sheet, "MAX_BROADCAST_SUBJECTS", 0)
+    monkeypatch.setattr(sheet, "broadcast_if_small", lambda side: side)
     salted = sorted(map(tuple, sheet.quarantine_rows(raw).collect()))
     assert salted == broadcast
     assert {r[-1] for r in salted} == {"subject_conflict"} and len(salted) == 2

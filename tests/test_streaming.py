@@ -80,7 +80,7 @@ def test_many_small_batches_with_restart(spark, sf01, scratch):
                               max_files_per_trigger=2).run(comparison=True)
     _land(spark, sf01, landing, names[5:])
     ingest = sheet_streams.SheetIngest(spark, landing + "/*", work, schema=raw.schema,
-                                       max_files_per_trigger=2)
+                                       max_files_per_trigger=2, snapshot_every=2)
     ingest.run(comparison=True)
     expected_rows = sheet.loadable_rows(raw, check_subjects=False)
     cols = ["sample", "source_file", "line_no", "b_cell", "monocyte", "landed_at"]
