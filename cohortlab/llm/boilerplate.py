@@ -39,9 +39,11 @@ def shared_lines(docs: DataFrame, min_sites: int, site: str = "source") -> DataF
     return sketched.where(sure).select("line", "keeper").union(exact.select("line", "keeper"))
 
 
-def drop_shared_lines(docs: DataFrame, min_sites: int = 12, site: str = "source") -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_sites: int = 4, site: str = "source") -> DataFrame:
     """All documents with their texts freed of lines shared by min_sites sites.
 
+    The default suits corpora of a few sources as well as of many: a licence or
+    footer line counts as shared once unrelated documents of four sites have it.
     A shared line stays in the document with the smallest id that has it, so
     no content is lost altogether; every other occurrence goes. Documents are
     never dropped, and keep their columns and all other lines; a null text

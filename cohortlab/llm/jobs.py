@@ -43,7 +43,7 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def shared_line_removal(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's text without the lines that at least 12 sources share."""
+    """Every document's text without the lines that at least four sources share."""
     return (boilerplate.drop_shared_lines(read_table(spark, tables, "documents"))
             .select("doc_id", "text", "lines_removed"))
 

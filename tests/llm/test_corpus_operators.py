@@ -118,6 +118,14 @@ def test_lines_on_many_sites_go_but_one_copy_stays(spark, odd, none):
     assert boilerplate.drop_shared_lines(none).count() == 0
 
 
+@pytest.mark.parametrize("size", [80, 400, 4000])
+def test_licence_lines_go_at_every_table_size(spark, size):
+    licence = "Released under the MIT License."
+    rows = [(i, f"own line {i}" + f"\n{licence}" * (i % 16 == 0), "en", f"s{i // 16 % 20}") for i in range(size)]
+    out = {r.doc_id: r.text for r in boilerplate.drop_shared_lines(documents(spark, rows)).collect()}
+    assert out == {i: f"own line {i}" + f"\n{licence}" * (i == 0) for i in range(size)}
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(40, 16))
