@@ -6,79 +6,158 @@ slot ceil((k + 1) / w); the released block with the earliest deadline gets
 each slot. So after any number of slots every source is within one block of
 its target. When a source runs out, the rest go on with their weights scaled
 up, until every document has its place.
+
+A phase between two such ends is cut into pieces that tasks schedule on their
+own: how many blocks of each source come before a cut follows from the weights.
 """
 
 from __future__ import annotations
 
 import heapq
-
+import math
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
+from itertools import accumulate, islice
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.frames import number_within
+from cohortlab.llm.frames import number_within, stored
+
+#: Weights are whole parts of SCALE; a billion slots drift by 0.01 blocks. All numbers up to 20
+#: divide it, so simple shares are exact.
+SCALE = 295 * math.lcm(*range(1, 21))
+#: Slots of a piece, unless the smallest weight needs more to get a block in each.
+PIECE = 1 << 14
+#: Phases that would need longer pieces are scheduled in one go.
+LONGEST_PIECE = 1 << 24
+
 
-PERIOD = 1000
+class Phase(NamedTuple):
+    """Slots from start on, shared by the same sources: blocks done before, and used in it."""
 
+    sources: list[str | None]
+    weights: list[int]
+    done: list[int]
+    used: list[int]
+    start: int
+    length: int
+    piece: int
 
-def slot_shares(weights: list[float], period: int = PERIOD) -> list[int]:
-    """Whole slots per period for each weight, at least one each, by largest remainder."""
-    period, total = max(period, 4 * len(weights)), sum(weights)
-    exact = [max(1.0, w / total * period) for w in weights]
-    scale = (period - len(weights)) / max(1e-12, sum(exact) - len(weights))
-    exact = [1 + (e - 1) * min(1.0, scale) for e in exact]
-    shares = [int(e) for e in exact]
-    by_rest = sorted(range(len(weights)), key=lambda i: (shares[i] - exact[i], i))
-    for i in range(period - sum(shares)):
-        shares[by_rest[i % len(by_rest)]] += 1
-    return shares
 
+def whole_weights(weights: list[float]) -> list[int]:
+    """The weights as whole parts of SCALE, at least one each."""
+    total = sum(weights)
+    parts = [max(1, round(w / total * SCALE)) for w in weights]
+    parts[parts.index(max(parts))] += SCALE - sum(parts)
+    return parts
 
-def one_period(shares: list[int]) -> list[list[int]]:
-    """Slots of each source within one period, earliest deadline first among released blocks."""
-    period = sum(shares)
-    coming = [(0, -(-period // s), i, 0) for i, s in enumerate(shares)]
+
+def blocks_before(weights: list[int], cut: int) -> list[int]:
+    """Blocks of each source in the slots before a cut.
+
+    Blocks due by the cut are in. Of those released but not yet due, the
+    earliest deadlines fill the slots left, passing over a block when the slots
+    since its release are taken. Such a choice can be reached from the cut
+    before and leaves every later deadline within reach.
+    """
+    done, rest = map(list, zip(*(divmod(w * cut, SCALE) for w in weights), strict=True))
+    since = [-(-r // w) for w, r in zip(weights, rest, strict=True)]
+    back = np.arange(1, max(since) + 1)
+    room = back.copy()
+    for w, r in zip(weights, rest, strict=True):
+        room -= np.maximum(0, (w * back - r) // SCALE)
+    free = cut - sum(done)
+    waiting = [i for i, r in enumerate(rest) if r]
+    for i in sorted(waiting, key=lambda i: (-((rest[i] - SCALE) // weights[i]), i)):
+        later = room[since[i] - 1:]
+        if free and later.min() > 0:
+            later -= 1
+            done[i] += 1
+            free -= 1
+    return done
+
+
+def schedule(weights: list[int], slot: int, first: list[int], end: list[int]) -> Iterator[tuple[int, int, int]]:
+    """(slot, source, block) from a slot on, for the blocks first to end - 1 of each source."""
+    def window(i: int, k: int) -> tuple[int, int, int, int]:
+        return k * SCALE // weights[i], -(-(k + 1) * SCALE // weights[i]), i, k
+
+    coming = [window(i, k) for i, k in enumerate(first) if k < end[i]]
     heapq.heapify(coming)
     ready: list[tuple[int, int, int]] = []
-    slots: list[list[int]] = [[] for _ in shares]
-    for slot in range(period):
+    while coming or ready:
         while coming and coming[0][0] <= slot:
-            _, deadline, i, k = heapq.heappop(coming)
-            heapq.heappush(ready, (deadline, i, k))
+            heapq.heappush(ready, heapq.heappop(coming)[1:])
         _, i, k = heapq.heappop(ready)
-        slots[i].append(slot)
-        if k + 1 < shares[i]:
-            k += 1
-            heapq.heappush(coming, (k * period // shares[i],
-                                    -(-(k + 1) * period // shares[i]), i, k))
-    return slots
-
+        yield slot, i, k
+        if k + 1 < end[i]:
+            heapq.heappush(coming, window(i, k + 1))
+        slot += 1
 
-def mixing_plan(blocks: dict, weights: dict, period: int = PERIOD) -> list[tuple]:
-    """Phases of the mix: (source, phase, first block, blocks, first slot, slots, period).
 
-    Within a phase the sources and their shares are fixed; it ends when its
-    first source has no block left.
-    """
+def mixing_plan(blocks: dict, weights: dict) -> list[Phase]:
+    """Phases of the mix; each ends when its first source has no block left."""
     left = {s: n for s, n in blocks.items() if n > 0}
     done = dict.fromkeys(left, 0)
-    plan, phase, start = [], 0, 0
+    plan, start = [], 0
     while left:
-        names = list(left)
-        shares = slot_shares([weights[s] for s in names], period)
-        slots, length = one_period(shares), sum(shares)
-        end = min(left[s] // w * length + at[left[s] % w]
-                  for s, w, at in zip(names, shares, slots, strict=True))
-        used = {s: end // length * w + sum(x < end % length for x in at)
-                for s, w, at in zip(names, shares, slots, strict=True)}
-        for s, at in zip(names, slots, strict=True):
-            plan.append((s, phase, done[s], used[s], start, at, length))
-            done[s] += used[s]
-            left[s] -= used[s]
+        names, most = list(left), list(left.values())
+        parts = whole_weights([weights[s] for s in names])
+        piece = max(PIECE, -(-SCALE // min(parts)))
+        # Up to the last cut that no source can run out before, only counts are needed.
+        cut = min((n - 1) * SCALE // w for n, w in zip(most, parts, strict=True)) // piece * piece
+        if piece > LONGEST_PIECE:
+            piece, cut = 1 << 62, 0
+        used = blocks_before(parts, cut) if cut else [0] * len(names)
+        for slot, i, k in schedule(parts, cut, used.copy(), most):
+            used[i] = k + 1
+            if used[i] == most[i]:
+                break
+        plan.append(Phase(names, parts, [done[s] for s in names], used, start, slot + 1, piece))
+        for s, n in zip(names, used, strict=True):
+            done[s] += n
+            left[s] -= n
         left = {s: n for s, n in left.items() if n > 0}
-        phase, start = phase + 1, start + end
+        start += slot + 1
     return plan
 
 
+def piece_slots(phase: Phase, number: int) -> Iterator[tuple[int, int, int]]:
+    """(slot, source, block) within the phase for one of its pieces."""
+    cut, after = number * phase.piece, (number + 1) * phase.piece
+    first = blocks_before(phase.weights, cut) if cut else [0] * len(phase.weights)
+    end = blocks_before(phase.weights, after) if after < phase.length else phase.used
+    return schedule(phase.weights, cut, first, end)
+
+
+def pieces_of(plan: list[Phase]) -> list[int]:
+    """Number of the first piece of each phase, and at last that of all pieces."""
+    return list(accumulate((-(-p.length // p.piece) for p in plan), initial=0))
+
+
+def block_places(plan: list[Phase]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turn piece numbers into rows of (source, block, phase, slot)."""
+    firsts = pieces_of(plan)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (n for batch in batches for n in batch.column(0).to_pylist()):
+            at = bisect_right(firsts, number) - 1
+            phase = plan[at]
+            names, done = pa.array(phase.sources, pa.string()), np.array(phase.done)
+            found = piece_slots(phase, number - firsts[at])
+            while rows := list(islice(found, PIECE)):
+                slot, source, block = np.array(rows, np.int64).T
+                yield pa.RecordBatch.from_arrays(
+                    [names.take(pa.array(source)), pa.array(block + done[source]),
+                     pa.array(np.full(len(rows), at, np.int32)), pa.array(slot + phase.start)],
+                    ["_of", "_at_block", "phase", "slot"])
+    return places
+
+
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
                 tempering: float = 0.5, block_rows: int = 16) -> DataFrame:
     """Place every document once: (doc_id, source, phase, slot, place).
@@ -87,8 +166,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     block; ordering by both gives the mixed corpus. A null source is a source
     of its own. Without weights each source's target is its row count to the
     power `tempering`; a source that the weights leave out, or give no positive
-    weight, gets the smallest weight given. Weights are rounded to whole slots
-    of a period. The driver holds one row per source and phase.
+    weight, gets the smallest weight given. The driver holds one row per source
+    and phase.
     """
     rows = docs.select("doc_id", F.col("source").alias("_source"),
                        F.xxhash64("doc_id").alias("_shuffled"))
@@ -101,20 +180,13 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         given = {s: n ** tempering for s, n in sizes.items()}
     target = {s: given.get(s, min(given.values(), default=1.0)) for s in sizes}
     plan = mixing_plan({s: -(-n // block_rows) for s, n in sizes.items()}, target)
-    spark = docs.sparkSession
-    phases = spark.createDataFrame(
-        [p for p in plan if p[3]],
-        "_of string, phase int, _from long, _blocks long, _start long, _slots array<int>, _length int")
-    block = F.floor(F.col("_row") / block_rows)
-    here = block - F.col("_from")
-    share = F.size("_slots")
-    placed = rows.join(F.broadcast(phases), F.col("_source").eqNullSafe(F.col("_of"))
-                       & (here >= 0) & (here < F.col("_blocks")))
-    return placed.select(
-        "doc_id", F.col("_source").alias("source"), "phase",
-        (F.col("_start") + F.floor(here / share) * F.col("_length")
-         + F.get("_slots", (here % share).cast("int"))).alias("slot"),
-        (F.col("_row") % block_rows).cast("int").alias("place"))
+    pieces = pieces_of(plan)[-1]
+    blocks = stored(docs.sparkSession.range(0, pieces, 1, pieces // 16 + 1).mapInArrow(
+        block_places(plan), "_of string, _at_block long, phase int, slot long"), "block-places")
+    placed = rows.join(blocks, F.col("_source").eqNullSafe(F.col("_of"))
+                       & (F.floor(F.col("_row") / block_rows) == F.col("_at_block")))
+    return placed.select("doc_id", F.col("_source").alias("source"), "phase", "slot",
+                         (F.col("_row") % block_rows).cast("int").alias("place"))
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:

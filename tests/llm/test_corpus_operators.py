@@ -53,19 +53,25 @@ def test_quality_learns_from_labels_and_scores_every_row(spark, odd, none):
     assert none.select(quality.quality_score(flat, none)).count() == 0
 
 
-def test_mixing_stays_within_one_block_of_every_target():
-    blocks, weights = {"a": 700, "b": 90, None: 33, "d": 1}, {"a": 5.0, "b": 3.0, None: 1.5, "d": 0.5}
-    plan = mixing.mixing_plan(blocks, weights)
-    slots = {}
-    for source, phase, _, used, start, at, length in plan:
-        for k in range(used):
-            slots[start + k // len(at) * length + at[k % len(at)]] = (phase, source, len(at) / length)
-    assert sorted(slots) == list(range(sum(blocks.values())))
-    for phase, rows in itertools.groupby((slots[i] for i in range(len(slots))), key=lambda r: r[0]):
-        rows, share = list(rows), {p[0]: len(p[5]) / p[6] for p in plan if p[1] == phase}
-        for source, w in share.items():
-            seen = np.cumsum([r[1] == source for r in rows])
-            assert np.abs(seen - w * np.arange(1, len(rows) + 1)).max() < 1
+@pytest.mark.parametrize("blocks, weights", [
+    ({"a": 700, "b": 90, None: 33, "d": 1}, {"a": 5.0, "b": 3.0, None: 1.5, "d": 0.5}),
+    (dict.fromkeys("abc", 20_000), dict.fromkeys("abc", 1.0)),
+    ({"a": 90_000, "b": 90_000, "c": 12}, {"a": 0.61803, "b": 0.38187, "c": 0.0001}),
+    ({i: 40_000 if i == 0 else 4_000 for i in range(20)}, {i: 7.3 if i == 0 else 1 + i / 97 for i in range(20)}),
+])
+def test_mixing_stays_within_one_block_of_every_target(blocks, weights):
+    plan, taken = mixing.mixing_plan(blocks, weights), dict.fromkeys(blocks, 0)
+    for phase, first, after in zip(plan, mixing.pieces_of(plan), mixing.pieces_of(plan)[1:], strict=False):
+        rows = np.array([r for n in range(after - first) for r in mixing.piece_slots(phase, n)])
+        assert rows[:, 0].tolist() == list(range(phase.length))
+        total = sum(weights[s] for s in phase.sources)
+        for i, source in enumerate(phase.sources):
+            mine = rows[:, 1] == i
+            assert phase.done[i] == taken[source] and rows[mine, 2].tolist() == list(range(mine.sum()))
+            taken[source] += int(mine.sum())
+            target = weights[source] / total * np.arange(1, phase.length + 1)
+            assert np.abs(np.cumsum(mine) - target).max() < 1
+    assert taken == blocks
 
 
 def test_mixing_places_every_document_once(spark, odd, none):
