@@ -158,19 +158,10 @@ def block_places(plan: list[Phase]) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return places
 
 
-def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
+def with_places(docs: DataFrame, weights: dict[str | None, float] | None = None,
                 tempering: float = 0.5, block_rows: int = 16) -> DataFrame:
-    """Place every document once: (doc_id, source, phase, slot, place).
-
-    slot is the block's place in the whole mix and place the row's within the
-    block; ordering by both gives the mixed corpus. A null source is a source
-    of its own. Without weights each source's target is its row count to the
-    power `tempering`; a source that the weights leave out, or give no positive
-    weight, gets the smallest weight given. The driver holds one row per source
-    and phase.
-    """
-    rows = docs.select("doc_id", F.col("source").alias("_source"),
-                       F.xxhash64("doc_id").alias("_shuffled"))
+    """Every row of docs, all columns kept, with its _phase, _slot and _place in the mix."""
+    rows = docs.withColumns({"_source": F.col("source"), "_shuffled": F.xxhash64("doc_id")})
     rows = number_within(rows, "_source", ["_shuffled", "doc_id"], "_row")
     sizes = {r["_source"]: r["n"] for r in
              rows.groupBy("_source").agg(F.count(F.lit(1)).alias("n"))
@@ -182,21 +173,34 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     plan = mixing_plan({s: -(-n // block_rows) for s, n in sizes.items()}, target)
     pieces = pieces_of(plan)[-1]
     blocks = stored(docs.sparkSession.range(0, pieces, 1, pieces // 16 + 1).mapInArrow(
-        block_places(plan), "_of string, _at_block long, phase int, slot long"), "block-places")
+        block_places(plan), "_of string, _at_block long, _phase int, _slot long"), "block-places")
     placed = rows.join(blocks, F.col("_source").eqNullSafe(F.col("_of"))
                        & (F.floor(F.col("_row") / block_rows) == F.col("_at_block")))
-    return placed.select("doc_id", F.col("_source").alias("source"), "phase", "slot",
-                         (F.col("_row") % block_rows).cast("int").alias("place"))
+    return placed.select(*docs.columns, "_phase", "_slot",
+                         (F.col("_row") % block_rows).cast("int").alias("_place"))
+
+
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """Place every document once: (doc_id, source, phase, slot, place).
+
+    slot is the block's place in the whole mix and place the row's within the
+    block; ordering by both gives the mixed corpus. A null source is a source
+    of its own. Without weights each source's target is its row count to the
+    power `tempering`; a source that the weights leave out, or give no positive
+    weight, gets the smallest weight given. The driver holds one row per source
+    and phase.
+    """
+    return with_places(docs.select("doc_id", "source"), **options).withColumnsRenamed(
+        {"_phase": "phase", "_slot": "slot", "_place": "place"})
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
     """The documents themselves, all columns kept, laid out in mixed order.
 
     Partitions, and so the files written from them, follow one another in the
-    order of the mix, and rows are sorted within each.
+    order of the mix, and rows are sorted within each. Rows without a doc_id
+    have their places like all others.
     """
-    places = mix_sources(docs, **options).select(
-        F.col("doc_id").alias("_placed"), F.col("slot").alias("_slot"), F.col("place").alias("_place"))
-    return (docs.join(places.dropDuplicates(["_placed"]).hint("merge"), F.col("doc_id") == F.col("_placed"))
+    return (with_places(docs, **options)
             .repartitionByRange("_slot", "_place").sortWithinPartitions("_slot", "_place")
-            .drop("_placed", "_slot", "_place"))
+            .drop("_phase", "_slot", "_place"))

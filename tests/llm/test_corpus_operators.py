@@ -85,6 +85,11 @@ def test_mixing_places_every_document_once(spark, odd, none):
     assert mixing.in_mixed_order(odd).columns == odd.columns
 
 
+def test_mixed_order_keeps_documents_without_an_id(spark):
+    docs = documents(spark, [(None if i % 3 else i, f"text {i}", "en", f"s{i % 2}") for i in range(60)])
+    assert sorted(r.text for r in mixing.in_mixed_order(docs).collect()) == sorted(f"text {i}" for i in range(60))
+
+
 def test_best_fit_takes_the_tightest_room():
     rng = random.Random(2)
     sizes = [rng.randint(1, 60) for _ in range(300)]
