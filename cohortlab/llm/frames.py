@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortlab.session import new_work_dir
@@ -46,6 +46,29 @@ def number_within(df: DataFrame, group: str, order: list[str], name: str) -> Dat
             .drop("_at", "_part", "_p", "_group", "_first", "_before"))
 
 
+def totals_before(df: DataFrame, group: str, at: str, names: list[str],
+                  total: Callable[[str], Column], add: Callable[[Column, Column], Column],
+                  width: int = 4096) -> DataFrame:
+    """Replace each named whole-number column by its total over the group's rows with a smaller `at`.
+
+    `at` is unique within its group; `total` is the aggregate and `add` joins
+    two totals, for which 0 changes nothing. A long group is cut into stretches
+    of `at`, summed apart and shifted by the totals of the stretches before.
+    """
+    def earlier(*keys: str) -> WindowSpec:
+        return Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+
+    cut = df.withColumn("_stretch", F.floor(F.col(at) / width))
+    whole = cut.groupBy(group, "_stretch").agg(*(total(c).alias(c) for c in names))
+    shifts = (whole.select(group, "_stretch", *(total(c).over(earlier(group, "_stretch")).alias(f"_{c}")
+                                                for c in names)).where("_stretch > 0"))
+    none = F.lit(0).cast("long")
+    within = cut.withColumns({c: F.coalesce(total(c).over(earlier(group, "_stretch", at)), none) for c in names})
+    return (within.join(shifts, [group, "_stretch"], "left")
+            .withColumns({c: add(F.col(c), F.coalesce(f"_{c}", none)) for c in names})
+            .select(df.columns))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]
                  ) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Cut a stream of batches sorted by keys into tables that hold whole groups.
