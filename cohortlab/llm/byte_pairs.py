@@ -18,6 +18,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.llm.frames import ship
 from cohortlab.llm.pretokens import Numbering, byte_of_sign, pretokens
 
 #: Characters of text whose pre-tokens are encoded together.
@@ -161,11 +162,12 @@ def by_characters(column: pa.Array, limit: int = BATCH_CHARS) -> list[list[str |
 
 def encoded(spark: SparkSession, vocabulary: BytePairs, text: str = "text") -> Column:
     """Column expression: token ids (array<int>) of a text; an empty array for null."""
-    shipped = spark.sparkContext.broadcast(vocabulary)
+    shipped = ship(spark, vocabulary)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([encode_texts(run, shipped.value) for run in by_characters(texts)])
+        known = BytePairs(**shipped.value)
+        return pa.concat_arrays([encode_texts(run, known) for run in by_characters(texts)])
 
     # Marked so that a query using the ids several times still encodes each text once.
     return encode.asNondeterministic()(F.coalesce(F.col(text), F.lit("")))
@@ -198,14 +200,14 @@ def round_trip(spark: SparkSession, vocabulary: BytePairs, text: str = "text") -
     Both steps share one Python worker, which halves the memory of encoding and
     decoding in separate columns.
     """
-    shipped = spark.sparkContext.broadcast(vocabulary)
+    shipped = ship(spark, vocabulary)
 
     @F.arrow_udf("struct<ids array<int>, decoded string>")
     def both(texts: pa.Array) -> pa.Array:
-        parts = []
+        known, parts = BytePairs(**shipped.value), []
         for run in by_characters(texts):
-            ids = encode_texts(run, shipped.value)
-            parts.append(pa.StructArray.from_arrays([ids, decode_lists(ids, shipped.value.spelled)],
+            ids = encode_texts(run, known)
+            parts.append(pa.StructArray.from_arrays([ids, decode_lists(ids, known.spelled)],
                                                     ["ids", "decoded"]))
         return pa.concat_arrays(parts)
 

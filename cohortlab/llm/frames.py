@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortlab.session import new_work_dir
 
 
+def ship(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast the fields of a dataclass as a dict, which workers can load without this package."""
+    return spark.sparkContext.broadcast({f.name: getattr(model, f.name) for f in fields(model)})
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write df once to the shared work folder and return a scan of the copy.
 

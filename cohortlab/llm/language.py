@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.llm.frames import ship
+
 BUCKETS = 1 << 13
 UNKNOWN = "und"
 
@@ -146,6 +148,7 @@ def fit_language(docs: DataFrame, sample: int = 4000) -> LanguageModel:
     y = np.searchsorted(languages, rows["lang"])
     features = []
     for at, count in zip(rows["at"], rows["count"], strict=True):
+        at = np.asarray(at, np.int64)  # a plain empty list would count as floats
         x = np.log1p(count) * idf[at]
         x = x / max(float(np.sqrt(x @ x)), 1e-12)
         features.append((np.append(at, BUCKETS), np.append(x, 1.0)))
@@ -165,12 +168,13 @@ def fit_temperature(logits: np.ndarray, y: np.ndarray) -> float:
 
 def language_of(model: LanguageModel, docs: DataFrame, text: str = "text") -> Column:
     """Column expression: struct of lang_pred (string) and score (double, 0 to 1)."""
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    shipped = ship(docs.sparkSession, model)
 
     @F.pandas_udf("struct<lang_pred string, score double>")
     def predicted(texts):
         import pandas as pd
 
-        return pd.DataFrame([shipped.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+        known = LanguageModel(**shipped.value)
+        return pd.DataFrame([known.predict(t) for t in texts], columns=["lang_pred", "score"])
 
     return predicted(F.coalesce(F.col(text), F.lit("")))

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import regex
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
+#: The table of character_kinds, once a process has made it.
+KINDS: list[np.ndarray] = []
+
 
-@cache
 def character_kinds() -> np.ndarray:
     """Kind of every code point: letter, number, white space or other."""
+    if KINDS:
+        return KINDS[0]
     kinds = np.zeros(0x110000, np.uint8)
     every = "".join(map(chr, range(0xD800))) + "\0" * 0x800 + "".join(map(chr, range(0xE000, 0x110000)))
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
         for found in regex.finditer(pattern, every):
             kinds[found.start():found.end()] = kind
+    KINDS.append(kinds)
     return kinds
 
 

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.llm.frames import ship
+
 BUCKETS = 1 << 14
 DIMENSIONS = 32
 NONZERO = 4
@@ -202,11 +204,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Qua
 
 def quality_score(model: QualityModel, docs: DataFrame, text: str = "text") -> Column:
     """Column expression: probability (0 to 1) that a text is good; null counts as empty."""
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    shipped = ship(docs.sparkSession, model)
 
     @F.pandas_udf("double")
     def score(texts):
-        m = shipped.value
+        m = QualityModel(**shipped.value)
         if not len(texts):
             return texts.astype(float)
         x = np.stack([pooled(t, m.vectors) for t in texts])
