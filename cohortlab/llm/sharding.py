@@ -1,9 +1,9 @@
 """Pack documents into shards of near-equal bytes, equal texts always together.
 
 Best-fit decreasing: items sorted by size enter the shard with the least room
-that still holds them, found through a balanced tree of remaining rooms. The
-smallest capacity for which everything fits the wanted number of shards gives
-shards of near-equal size.
+that still holds them, found through a balanced tree of remaining rooms. Items
+of one size fill a shard together. The smallest capacity for which everything
+fits the wanted number of shards gives shards of near-equal size.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.frames import number_within, stored
 
-#: Groups below 1 / PARTS of a shard are packed in bundles of about that size.
-PARTS = 2048
+#: The fullest shard may exceed the smallest possible by this share.
+TOLERANCE = 1e-4
 
 
 class RoomTree:
@@ -67,36 +67,59 @@ class RoomTree:
         return best
 
 
-def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
-    """Shard of each size; opens a new shard only when no open one has room.
+def best_fit_decreasing(sizes: list[tuple[int, int]], capacity: int) -> list[tuple[int, int, int]]:
+    """(size, shard, how many) for all items, given as (size, how many).
 
-    A size above the capacity gets a shard of its own.
+    Opens a new shard only when no open one has room; a size above the
+    capacity gets a shard of its own. An item leaves its shard the tightest one,
+    so the next of the same size follow it until the room is used up.
     """
-    rooms, shards, opened = RoomTree(), [0] * len(sizes), 0
-    for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        found = rooms.take(sizes[i])
-        if found is None:
-            found, opened = (max(capacity, sizes[i]), opened), opened + 1
-        shards[i] = found[1]
-        rooms.add(found[0] - sizes[i], found[1])
-    return shards
-
-
-def level_shards(sizes: list[int], shards: int) -> list[int]:
-    """Best-fit decreasing with the smallest capacity that needs at most `shards` shards."""
-    if not sizes:
-        return []
-    low = max(max(sizes), -(-sum(sizes) // shards))
-    high = 2 * low
-    best = best_fit_decreasing(sizes, high)
-    while low < high:
-        middle = (low + high) // 2
-        tried = best_fit_decreasing(sizes, middle)
-        if max(tried) < shards:
+    rooms, opened, placed = RoomTree(), 0, []
+    for size, count in sorted(sizes, reverse=True):
+        while count:
+            room, shard = rooms.take(size) or (max(capacity, size), opened)
+            opened = max(opened, shard + 1)
+            fitting = min(count, room // size)
+            placed.append((size, shard, fitting))
+            rooms.add(room - fitting * size, shard)
+            count -= fitting
+    return placed
+
+
+def level_shards(sizes: list[tuple[int, int]], shards: int) -> list[tuple[int, int, int]]:
+    """(size, shard, how many) in at most `shards` shards, the fullest as small as best-fit gets it.
+
+    An item of a fair share or more has a shard to itself; the others share
+    the rest evenly.
+    """
+    counts, total, alone = dict(sizes), sum(s * n for s, n in sizes), []
+    for size in sorted(counts, reverse=True):
+        while counts[size] and len(alone) < shards - 1 and size * (shards - len(alone)) >= total:
+            alone.append((size, len(alone), 1))
+            counts[size] -= 1
+            total -= size
+    rest, left = [(s, n) for s, n in counts.items() if n], shards - len(alone)
+    if not rest:
+        return alone
+    low = max(max(s for s, _ in rest), -(-total // left))
+    step = max(1, int(low * TOLERANCE))
+
+    def packed(slack: int) -> list[tuple[int, int, int]] | None:
+        found = best_fit_decreasing(rest, low + slack * step)
+        return found if max(shard for _, shard, _ in found) < left else None
+
+    high, best = 0, packed(0)
+    while best is None:
+        high = 2 * high + 1
+        best = packed(high)
+    below = high // 2
+    while below + 1 < high:
+        middle = (below + high) // 2
+        if tried := packed(middle):
             best, high = tried, middle
         else:
-            low = middle + 1
-    return best
+            below = middle
+    return alone + [(size, len(alone) + shard, n) for size, shard, n in best]
 
 
 def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
@@ -104,30 +127,24 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
 
     size is the text's UTF-8 bytes plus 1 (a null text has none, and shares a
     group with the empty text; its checksum is null). Groups of equal texts are
-    never divided, so one that is larger than a fair share sets the largest
-    shard. Large groups are packed one by one; all smaller ones enter through
-    hash bundles, so the driver sees a bounded number of sizes however many
-    documents there are. Slots count from 0 within each shard, by doc_id.
+    never divided, so one that is larger than a fair share fills a shard alone.
+    Every group is packed by its own size. The driver sees how many groups there
+    are of each size, so no more rows than the largest group has bytes. Slots
+    count from 0 within each shard, by doc_id.
     """
-    spark = docs.sparkSession
     rows = stored(docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
-        F.xxhash64(F.coalesce("text", F.lit(""))).alias("_group")), "sizes")
-    groups = stored(rows.groupBy("_group").agg(F.sum("size").alias("bytes")), "groups")
-    part = (groups.agg(F.sum("bytes")).first()[0] or 0) / (shards * PARTS)
-    single = F.col("bytes") >= part
-    bundle = F.pmod("_group", F.lit(shards * PARTS))
-    items = (groups.groupBy(F.when(single, F.col("_group")).alias("_group"),
-                            F.when(~single, bundle).alias("_bundle"))
-             .agg(F.sum("bytes").alias("bytes")).orderBy("_group", "_bundle").collect())
-    packed = level_shards([r["bytes"] for r in items], shards)
-    singles = [(r["_group"], s) for r, s in zip(items, packed, strict=True) if r["_group"] is not None]
-    bundles = [(r["_bundle"], s) for r, s in zip(items, packed, strict=True) if r["_group"] is None]
-    placed = (rows.withColumn("_bundle", bundle)
-              .join(F.broadcast(spark.createDataFrame(singles, "_group long, _one int")),
-                    "_group", "left")
-              .join(F.broadcast(spark.createDataFrame(bundles, "_bundle long, _many int")),
-                    "_bundle", "left")
-              .select("doc_id", "size", "text_crc32", F.coalesce("_one", "_many").alias("shard")))
-    return number_within(placed, "shard", ["doc_id", "size", "text_crc32"], "slot")
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("_copies")), "sizes")
+    groups = number_within(rows.groupBy("_copies").agg(F.sum("size").alias("bytes")), "bytes", ["_copies"], "_nth")
+    sizes = [tuple(r) for r in groups.groupBy("bytes").agg(F.count(F.lit(1))).collect()]
+    first: dict[int, int] = {}
+    runs = []
+    for size, shard, n in level_shards(sizes, shards):
+        start = first.get(size, 0)
+        runs.append((size, start, start + n, shard))
+        first[size] = start + n
+    runs = docs.sparkSession.createDataFrame(runs, "bytes long, _from long, _to long, shard int")
+    placed = (groups.join(runs, "bytes").where("_nth >= _from and _nth < _to").select("_copies", "shard"))
+    return number_within(rows.join(placed, "_copies").select("doc_id", "size", "text_crc32", "shard"),
+                         "shard", ["doc_id", "size", "text_crc32"], "slot")
