@@ -29,9 +29,11 @@ def components(links: DataFrame) -> DataFrame:
     """Smallest reachable id for every id that has a link.
 
     links: two long columns (a, b). Returns (id, root). Every round sends each
-    id's label over its links and over the pointer from its label, so labels
-    travel twice as far each time; all rounds are joins and sums of stored
-    tables, whose hot keys adaptive execution can split.
+    id's label over its links and over the pointer from its label, and tells
+    the label that an id gives up about the one it takes. So whole trees move
+    at once, and a chain of thousands of ids in any order takes few rounds. All
+    rounds are joins and sums of stored tables, whose hot keys adaptive
+    execution can split.
     """
     both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
     edges = stored(links.select(both.alias("link")).select("link.a", "link.b").distinct(), "links")
@@ -46,5 +48,7 @@ def components(links: DataFrame) -> DataFrame:
         ways = edges.union(labels.where("id != root").select("root", "id"))
         sent = (ways.join(labels, F.col("a") == F.col("id"))
                 .select(F.col("b").alias("id"), "root"))
-        labels = stored(sent.union(labels).groupBy("id").agg(F.min("root").alias("root")),
-                        "labels")
+        told = stored(sent.groupBy("id").agg(F.min("root").alias("new"))
+                      .join(labels, "id").where("new < root"), "told")
+        better = told.select("id", F.col("new").alias("root")).union(told.select("root", "new"))
+        labels = stored(better.union(labels).groupBy("id").agg(F.min("root").alias("root")), "labels")
