@@ -21,11 +21,12 @@ def shared_lines(docs: DataFrame, min_sites: int, site: str = "source") -> DataF
     """Lines on at least min_sites distinct sites: (line, keeper).
 
     line is the line's MD5 digest and keeper the smallest doc_id that has it.
-    Blank lines never count, nor does a null site.
+    Lines of white space only, as between the paragraphs of a text with Windows
+    line ends, never count, nor does a null site.
     """
     lines = docs.select(
         "doc_id", F.col(site).alias("_site"), F.explode(F.split("text", "\n")).alias("_line")
-    ).where(F.trim("_line") != "").select("doc_id", "_site", F.md5("_line").alias("line"))
+    ).where(F.col("_line").rlike(r"(?U)\S")).select("doc_id", "_site", F.md5("_line").alias("line"))
     sketched = (lines.groupBy("line").agg(
         F.hll_sketch_agg("_site", SKETCH_SIZE).alias("_sketch"), F.min("doc_id").alias("keeper"))
         .withColumn("_sites", F.hll_sketch_estimate("_sketch"))

@@ -6,14 +6,15 @@ All texts, labels and vectors are made up for the tests.
 import itertools
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cohortlab.llm import boilerplate, byte_pairs, language, mixing, near_vectors, quality, sharding, simhash
-from cohortlab.llm import token_counts, top_products
+from cohortlab.llm import boilerplate, byte_pairs, components, frames, language, mixing, near_vectors, quality
+from cohortlab.llm import sharding, simhash, token_counts, top_products
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, component_id string"
 
@@ -101,7 +102,29 @@ def test_best_fit_takes_the_tightest_room():
             rooms.append(100)
         rooms[s] -= sizes[i]
         expected[i] = s
-    assert sharding.best_fit_decreasing(sizes, 100) == expected
+    placed = sharding.best_fit_decreasing(list(Counter(sizes).items()), 100)
+    got = Counter()
+    for size, shard, n in placed:
+        got[size, shard] += n
+    assert got == Counter(zip(sizes, expected, strict=True))
+
+
+def test_small_groups_fill_the_shards_beside_a_large_one():
+    for sizes, loads in (([(1000, 1), (1, 700)], [100] * 7 + [1000]), ([(9, 2), (8, 1), (1, 5)], [0, 1, 1, 1, 1, 1, 8, 9, 9]),
+                         ([(5, 1)], [0] * 7 + [5]), ([(10, 80)], [100] * 8)):
+        full = Counter(dict.fromkeys(range(len(loads)), 0))
+        for size, shard, n in sharding.level_shards(sizes, len(loads)):
+            full[shard] += size * n
+        assert sorted(full.values()) == loads
+
+
+def test_chains_link_in_few_rounds(spark, monkeypatch):
+    ids = np.random.default_rng(8).permutation(4096).tolist()
+    rounds = []
+    monkeypatch.setattr(components, "stored", lambda df, purpose: rounds.append(purpose) or frames.stored(df, purpose))
+    links = spark.createDataFrame(list(zip(ids[:-1], ids[1:], strict=True)), "a long, b long")
+    assert {r.root for r in components.components(links).collect()} == {0}
+    assert rounds.count("told") < 30
 
 
 def test_shards_are_level_and_keep_copies_together(spark, odd, none):
@@ -129,6 +152,12 @@ def test_lines_on_many_sites_go_but_one_copy_stays(spark, odd, none):
     assert boilerplate.drop_shared_lines(none).count() == 0
 
 
+def test_paragraph_breaks_stay_in_texts_with_windows_line_ends(spark):
+    rows = [(i, f"own {i}\r\n\r\nShared\r\n\t\r\nend {i}", "en", f"s{i}") for i in range(12)]
+    out = {r.doc_id: r.text for r in boilerplate.drop_shared_lines(documents(spark, rows)).collect()}
+    assert out == {i: f"own {i}\r\n\r\n" + "Shared\r\n" * (i == 0) + f"\t\r\nend {i}" for i in range(12)}
+
+
 @pytest.mark.parametrize("size", [80, 400, 4000])
 def test_licence_lines_go_at_every_table_size(spark, size):
     licence = "Released under the MIT License."
