@@ -61,23 +61,30 @@ def is_decimal_text(c: str | Column) -> Column:
     return col(c).rlike(DECIMAL_PATTERN)
 
 
-def decimal_value(c: str | Column) -> Column:
-    """The value of plain decimal text as decimal(38,18), else NULL.
-
-    Digits after the 17th decimal become one nonzero digit (if any is nonzero),
-    so the sign and the whole part are always exact; values beyond the range of
-    a long become 1e19 with their sign.
-    """
-    c = col(c)
-    short = F.regexp_replace(c, r"^([^eE]*\.[0-9]{17})[0-9]*[1-9][0-9]*\z", "$11")
-    beyond = F.when(c.startswith("-"), F.lit("-1e19")).otherwise(F.lit("1e19"))
-    return F.when(is_decimal_text(c), F.coalesce(short.try_cast("decimal(38,18)"),
-                                                 beyond.cast("decimal(38,18)")))
+def is_negative(c: str | Column) -> Column:
+    """True when plain decimal text is a number below zero, however close to it."""
+    return col(c).rlike(r"^-[0-9.]*[1-9]") & is_decimal_text(c)
 
 
 def whole_number(c: str | Column) -> Column:
-    """Plain decimal text truncated toward zero to a long; NULL when it does not parse."""
-    return decimal_value(c).try_cast("long")
+    """Plain decimal text truncated toward zero to a long.
+
+    NULL when it does not parse or lies beyond the range of a long. An exponent
+    moves the decimal point within the digits, so none of them is rounded.
+    """
+    c = col(c)
+    plain = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1)
+    part = [F.regexp_extract(c, r"^[+-]?([0-9]+)\.?([0-9]*)[eE]([+-]?[0-9]+)\z", i) for i in (1, 2, 3)]
+    digits = F.concat(part[0], part[1])
+    # An exponent beyond the range of an integer outweighs any number of digits.
+    exponent = F.coalesce(part[2].try_cast("int"),
+                          F.when(part[2].startswith("-"), F.lit(-2 ** 30)).otherwise(F.lit(2 ** 30)))
+    point = F.length(part[0]) + exponent.cast("long")
+    sign = F.when(c.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    moved = (F.when(~digits.rlike("[1-9]") | (point <= 0), F.lit("0"))
+             .when(point <= F.length(digits) + 19,
+                   F.concat(sign, F.rpad(digits, F.least(point, F.lit(2 ** 30)).cast("int"), F.lit("0")))))
+    return F.when(is_decimal_text(c), F.when(F.lower(c).contains("e"), moved).otherwise(plain).try_cast("long"))
 
 
 def erfc(x: str | Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.constants import (CANONICAL_VALUES, MISSING_TOKENS, POPULATIONS, RESPONSE_VALUES,
                                  SEX_VALUES, SHEET_COLUMNS, SUBJECT_ATTRIBUTES)
-from cohortlab.functions.expressions import array_of_names, decimal_value, is_decimal_text
+from cohortlab.functions.expressions import array_of_names, is_negative, whole_number
 from cohortlab.functions.text import normalize_text, normalize_udf
 from cohortlab.operators.sheet import ORDER_KEY, missing_columns, parse_rows
 
@@ -147,11 +147,9 @@ def bad_count_values(sheet: DataFrame) -> DataFrame:
     cells = sheet.select(F.inline(arr))
     v = F.col("value")
     missing = v.isNull() | v.isin(*MISSING_TOKENS)
-    dec = decimal_value(v)
     kind = (F.when(missing, F.lit("missing"))
-            .when(~F.coalesce(is_decimal_text(v), F.lit(False)) | dec.try_cast("long").isNull(),
-                  F.lit("unparseable"))
-            .when(dec < 0, F.lit("negative")))
+            .when(whole_number(v).isNull(), F.lit("unparseable"))
+            .when(is_negative(v), F.lit("negative")))
     return (cells.withColumn("kind", kind).where(F.col("kind").isNotNull())
             .groupBy("column", "value", "kind").agg(F.count(F.lit(1)).alias("n_rows")))
 

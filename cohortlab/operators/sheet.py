@@ -16,10 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.constants import (NUMERIC_COLUMNS, POPULATIONS, REQUIRED_FIELDS,
+from cohortlab.constants import (METADATA_COLUMNS, NUMERIC_COLUMNS, POPULATIONS, REQUIRED_FIELDS,
                                  RESPONSE_VALUES, SEX_VALUES, SHEET_COLUMNS, SUBJECT_ATTRIBUTES)
-from cohortlab.functions.expressions import (array_of_names, decimal_value, first_match,
-                                             null_tokens)
+from cohortlab.functions.expressions import (array_of_names, first_match, is_negative, null_tokens,
+                                             whole_number)
 from cohortlab.operators.sizing import broadcast_if_small, materialize
 
 ORDER_KEY = ("landed_at", "source_file", "line_no")
@@ -43,37 +43,26 @@ def _text(sheet: DataFrame, name: str):
     return F.lit(None).cast("string")
 
 
-def parse_rows(sheet: DataFrame) -> DataFrame:
+def parse_rows(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
     """Parsed sheet rows plus `_negative` (count columns whose number is below zero).
 
     Absent sheet columns read as NULL so the other checks still run; the
-    quality report names them. The parse is staged (clean text, then the
-    exact decimal value, then the whole number and the flags) so that every
-    field is matched and converted once per row.
+    quality report names them. The parse is staged (clean text, then the whole
+    number, then the flags) so that every field is matched and converted once
+    per row. populations names the count columns.
     """
     keep = [F.col("source_file"), F.col("line_no").cast("long").alias("line_no"),
             F.col("landed_at")]
-    cleaned = sheet.select(*keep, *[null_tokens(_text(sheet, c)).alias(f"_t_{c}")
-                                    for c in SHEET_COLUMNS])
-    decimals = cleaned.select(
-        "*", *[decimal_value(F.col(f"_t_{c}")).alias(f"_d_{c}") for c in NUMERIC_COLUMNS])
-    out = []
-    bad = []
-    negative = []
-    for c in SHEET_COLUMNS:
-        if c in NUMERIC_COLUMNS:
-            out.append(F.col(f"_d_{c}").try_cast("long").alias(c))
-        else:
-            out.append(F.col(f"_t_{c}").alias(c))
-    typed = decimals.select("*", *out)
-    for c in NUMERIC_COLUMNS:
-        bad.append((c, F.col(f"_t_{c}").isNotNull() & F.col(c).isNull()))
-        if c in POPULATIONS:
-            negative.append((c, F.col(f"_d_{c}") < 0))
-    # bad_fields lists fields in sheet column order; NUMERIC_COLUMNS follows it.
-    return typed.select(
-        "source_file", "line_no", *SHEET_COLUMNS, "landed_at",
-        array_of_names(bad).alias("bad_fields"), array_of_names(negative).alias("_negative"))
+    columns = [*METADATA_COLUMNS, *populations]
+    numeric = [c for c in columns if c in NUMERIC_COLUMNS or c in populations]
+    cleaned = sheet.select(*keep, *[null_tokens(_text(sheet, c)).alias(f"_t_{c}") for c in columns])
+    typed = cleaned.select("*", *[
+        (whole_number(f"_t_{c}") if c in numeric else F.col(f"_t_{c}")).alias(c) for c in columns])
+    # bad_fields lists fields in sheet column order.
+    bad = [(c, F.col(f"_t_{c}").isNotNull() & F.col(c).isNull()) for c in numeric]
+    negative = [(c, is_negative(f"_t_{c}")) for c in populations]
+    return typed.select("source_file", "line_no", *columns, "landed_at",
+                        array_of_names(bad).alias("bad_fields"), array_of_names(negative).alias("_negative"))
 
 
 def parse_count_sheet(sheet: DataFrame) -> DataFrame:
