@@ -74,6 +74,13 @@ def whole_number(c: str | Column) -> Column:
     """
     c = col(c)
     plain = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1)
+    # Bound to a name once: the generated code of a sheet's many number columns stays small.
+    moved = F.get(F.transform(F.array(c), _point_moved), F.lit(0))
+    return F.when(is_decimal_text(c), F.when(c.rlike("[eE]"), moved).otherwise(plain).try_cast("long"))
+
+
+def _point_moved(c: Column) -> Column:
+    """Whole digits, with the sign, of text in scientific notation; NULL when far beyond a long."""
     part = [F.regexp_extract(c, r"^[+-]?([0-9]+)\.?([0-9]*)[eE]([+-]?[0-9]+)\z", i) for i in (1, 2, 3)]
     digits = F.concat(part[0], part[1])
     # An exponent beyond the range of an integer outweighs any number of digits.
@@ -81,10 +88,9 @@ def whole_number(c: str | Column) -> Column:
                           F.when(part[2].startswith("-"), F.lit(-2 ** 30)).otherwise(F.lit(2 ** 30)))
     point = F.length(part[0]) + exponent.cast("long")
     sign = F.when(c.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    moved = (F.when(~digits.rlike("[1-9]") | (point <= 0), F.lit("0"))
-             .when(point <= F.length(digits) + 19,
-                   F.concat(sign, F.rpad(digits, F.least(point, F.lit(2 ** 30)).cast("int"), F.lit("0")))))
-    return F.when(is_decimal_text(c), F.when(F.lower(c).contains("e"), moved).otherwise(plain).try_cast("long"))
+    return (F.when(~digits.rlike("[1-9]") | (point <= 0), F.lit("0"))
+            .when(point <= F.length(digits) + 19,
+                  F.concat(sign, F.rpad(digits, F.least(point, F.lit(2 ** 30)).cast("int"), F.lit("0")))))
 
 
 def erfc(x: str | Column) -> Column:

@@ -119,3 +119,37 @@ def cohort_sizes(analysis: DataFrame,
                  F.count_if(F.col("response") == "yes").alias("n_yes"),
                  F.count_if(F.col("response") == "no").alias("n_no"),
                  F.count_if(F.col("response").isNull()).alias("n_unknown")))
+
+
+#: Attributes of a subject, and of its samples, in the order in which the cube names them.
+SUBJECT_SIDE = ("project", "condition", "sex", "response")
+SAMPLE_SIDE = ("treatment", "sample_type", "time_from_treatment_start")
+CUBE_ATTRIBUTES = ("project", "condition", "treatment", "sample_type", "time_from_treatment_start", "sex", "response")
+
+
+def cohort_cube(samples: DataFrame) -> DataFrame:
+    """Samples and distinct subjects per combination of values, for every subset of CUBE_ATTRIBUTES.
+
+    samples: one row per sample with its subject and the attributes. `attributes`
+    names the subset, as a NULL response is a value like any other. Only the
+    sample side can differ within a subject, so the rows are first reduced to one
+    per subject for each subset of that side; after that subjects simply add up,
+    and no distinct count has to see the 128-fold rows.
+    """
+    own, varying = ", ".join(SUBJECT_SIDE), ", ".join(SAMPLE_SIDE)
+    left_out = " + ".join(f"grouping({c}) * {1 << i}" for i, c in enumerate(SAMPLE_SIDE))
+    subjects = samples.sparkSession.sql(
+        f"SELECT {own}, {varying}, {left_out} AS _without, count(*) AS n FROM {{samples}} "
+        f"GROUP BY subject, {own}, CUBE({varying})", samples=samples)
+    kept = {c: F.col("_without").bitwiseAND(1 << i) == 0 for i, c in enumerate(SAMPLE_SIDE)}
+    kept |= {c: F.col(f"_g_{c}") == 0 for c in SUBJECT_SIDE}
+    flags = ", ".join(f"grouping({c}) AS _g_{c}" for c in SUBJECT_SIDE)
+    cells = samples.sparkSession.sql(
+        f"SELECT {own}, {varying}, _without, {flags}, sum(n) AS n_samples, count(*) AS n_subjects FROM {{subjects}} "
+        f"GROUP BY _without, {varying}, CUBE({own})", subjects=subjects)
+    named = cells.select(F.concat_ws(",", *(F.when(kept[c], F.lit(c)) for c in CUBE_ATTRIBUTES)).alias("attributes"),
+                         *CUBE_ATTRIBUTES, "n_samples", "n_subjects")
+    # The grand total is there even when there are no samples.
+    whole = samples.agg(F.count(F.lit(1)).alias("n_samples"), F.count_distinct("subject").alias("n_subjects"))
+    return named.where("attributes != ''").unionByName(
+        whole.withColumn("attributes", F.lit("")), allowMissingColumns=True)

@@ -286,16 +286,20 @@ def file_completeness(files: DataFrame, sheet: DataFrame) -> DataFrame:
                     lag.cast("double").alias("lag_hours")))
 
 
+def named_labs(files: DataFrame) -> DataFrame:
+    """The files with `lab`: one name for all spellings that differ by case, width or outer blanks."""
+    labs = (files.select("lab_site").distinct()
+            .withColumn("lab", normalize_udf.asNondeterministic()("lab_site")))
+    return files.join(labs, "lab_site")
+
+
 def lab_arrival_lag(files: DataFrame) -> DataFrame:
     """Per lab and export month: delivered files, those a day late or more, median and longest lag.
 
-    Spellings of a lab that differ only by case, width or outer blanks are one
-    lab. A file counts in the month in which it was sent.
+    A file counts in the month in which it was sent.
     """
-    labs = (files.select("lab_site").distinct()
-            .withColumn("lab", normalize_udf.asNondeterministic()("lab_site")))
     hours = F.timestamp_diff("MICROSECOND", F.col("exported_at"), F.col("landed_at")) / 3.6e9
-    return (files.join(labs, "lab_site")
+    return (named_labs(files)
             .select("lab", F.trunc("exported_at", "month").alias("month"), hours.alias("lag"))
             .groupBy("lab", "month").agg(
                 F.count(F.lit(1)).alias("n_files"), F.count_if(F.col("lag") >= 24).alias("n_late"),

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.constants import ALPHA, CONTROL_SUBJECT, RESPONDER_COHORT, RESPONSE_VALUES
 from cohortlab.functions.expressions import percent_of
-from cohortlab.operators import sheet, stats
+from cohortlab.operators import quality, sheet, stats
+from cohortlab.operators.running import running
 from cohortlab.operators.sizing import materialize
 
 SCALE = 10_000
@@ -90,6 +91,33 @@ def control_drift(raw: DataFrame, sheet_files: DataFrame,
                     ((m - F.col("_m")) / F.col("_s")).alias("deviation")))
 
 
+def control_adjusted(rows: DataFrame, sheet_files: DataFrame, names: Sequence[str],
+                     control: str = CONTROL_SUBJECT) -> DataFrame:
+    """Each row's percentages against those of the last control row before it at its lab.
+
+    rows: one parsed sheet row per sample. Within a lab, rows follow one another
+    by their file's export time, file and line. All subjects but the control are
+    returned, one row per population; without an earlier control, or when the
+    row's file is not listed, its columns are NULL.
+    """
+    total = sum((F.col(p) for p in names), F.lit(0))
+    shares = F.array(*(percent_of(F.col(p), total) for p in names))
+    labs = quality.named_labs(sheet_files).select("source_file", "lab", "exported_at")
+    is_control = F.coalesce(F.col("subject") == control, F.lit(False))
+    placed = rows.join(labs, "source_file", "left").select(
+        "sample", "lab", "exported_at", "source_file", "line_no", is_control.alias("_control"), shares.alias("own"),
+        F.when(is_control & (total > 0) & F.col("lab").isNotNull(),
+               F.struct(F.col("sample").alias("control_sample"), shares.alias("shares"))).alias("_measured"))
+    order = ["exported_at", "source_file", "line_no", "sample"]
+    latest = running(placed, ["lab"], order, "_measured", "last", "_latest").where(~F.col("_control"))
+    each = F.arrays_zip(F.array(*map(F.lit, names)).alias("population"), F.col("own").alias("percentage"),
+                        F.coalesce("_latest.shares", F.array_repeat(F.lit(None).cast("double"), len(names)))
+                        .alias("control_percentage"))
+    return (latest.select("sample", "_latest.control_sample", F.inline(each))
+            .select("sample", "population", "percentage", "control_sample", "control_percentage",
+                    ((_whole("percentage") - _whole("control_percentage")) / SCALE).alias("difference")))
+
+
 def corrections(passing: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per sample and population: arm and percentage in its first and its last delivery.
 

@@ -173,6 +173,12 @@ def control_drift(spark: SparkSession, root: str) -> DataFrame:
     return trends.control_drift(read_count_sheet(spark, root), read_sheet_files(spark, root))
 
 
+def control_adjusted_percentages(spark: SparkSession, root: str) -> DataFrame:
+    """Every sample's percentages against the latest earlier control run at the same lab."""
+    rows = sheet.loadable_rows(read_count_sheet(spark, root), check_subjects=False)
+    return trends.control_adjusted(rows, read_sheet_files(spark, root), POPULATIONS)
+
+
 def sheet_landing_days(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the landing-day quality monitor (rows per landing day and rule)."""
     tagged = sheet.tag_row_rules(sheet.parse_rows(read_count_sheet(spark, root)))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.constants import (BASELINE_COHORT, MEAN_COUNT_COHORT, RESPONDER_COHORT,
                                  RESPONSE_VALUES)
-from cohortlab.operators import (approx, cohorts, composition, mixed_model, quality, response_model,
+from cohortlab.functions.expressions import round_half_even
+from cohortlab.operators import (approx, cohorts, composition, inference, mixed_model, quality, response_model,
                                  stats, trends)
 from cohortlab.operators.sizing import materialize
 from cohortlab.session import new_work_dir
@@ -231,6 +232,39 @@ def predict_response(spark: SparkSession, root: str, model_path: str | None = No
     return response_model.score(subjects, model)
 
 
+def responder_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Median difference between responders and non-responders per population, with a 95% interval."""
+    t, c = _responders(spark, root)
+    return inference.arm_shift(c, t.populations).orderBy("population_id").drop("population_id")
+
+
+def subject_permutation_test(spark: SparkSession, root: str) -> DataFrame:
+    """Difference between the arms per population, tested by relabelling whole subjects."""
+    t, c = _responders(spark, root)
+    return inference.subject_permutation_test(c, t.populations).orderBy("population_id").drop("population_id")
+
+
+def slice_discoveries(spark: SparkSession, root: str) -> DataFrame:
+    """The responder comparison in every project, cohort and timepoint, with false discoveries held down."""
+    t, rows = _analysis(spark, root, response=list(RESPONSE_VALUES))
+    g = ["project", "condition", "treatment", "sample_type", "time_from_treatment_start"]
+    hist = materialize(stats.arm_histogram(rows.where("percentage IS NOT NULL"), [*g, "population"]))
+    tests = (stats.arm_tests(hist, t.populations, g).where("p_value IS NOT NULL")
+             .drop("method", "population_id"))
+    return inference.with_discoveries(tests).select(
+        *g, "population", "n_responders", "n_non_responders",
+        *(round_half_even(c, 2).alias(c) for c in ("median_responder", "median_non_responder")),
+        "p_value", "q_value", "discovery")
+
+
+def cohort_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Samples and distinct subjects for every combination of the attributes, with all totals."""
+    t = read_trial_tables(spark, root)
+    counted = composition.sample_ids(t.counts, t.populations)
+    meta = composition.sample_metadata(t.projects, t.subjects, t.samples)
+    return cohorts.cohort_cube(meta.join(counted, "sample", "left_semi"))
+
+
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each stored table and of the two main derived results."""
     t = read_trial_tables(spark, root)

@@ -167,3 +167,29 @@ SELECT * FROM ({_FREQUENCIES}) f
 WHERE f.sample IN (SELECT sample FROM ({{picked}}) p)
 ORDER BY sample, population
 """
+
+_ATTRIBUTES = "project, condition, treatment, sample_type, time_from_treatment_start, sex, response"
+
+COHORT_CUBE = f"""
+SELECT concat_ws(',', {", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in _ATTRIBUTES.split(", "))})
+         AS attributes, {_ATTRIBUTES},
+       count(DISTINCT sample)::BIGINT AS n_samples, count(DISTINCT subject)::BIGINT AS n_subjects
+FROM ({_ANALYSIS}) a GROUP BY CUBE ({_ATTRIBUTES})
+"""
+
+RESPONDER_SHIFT = f"""
+WITH r AS (SELECT population, response, round(percentage * 10000)::BIGINT AS v
+           FROM ({_RESPONDERS}) c WHERE percentage IS NOT NULL),
+d AS (SELECT x.population, list(x.v - y.v ORDER BY x.v - y.v) AS all_d, count(*) AS n
+      FROM r x JOIN r y ON x.population = y.population AND x.response = 'yes' AND y.response = 'no'
+      GROUP BY x.population),
+s AS (SELECT p.population_id, p.population_name AS population, count(*) FILTER (WHERE response = 'yes') AS n1,
+             count(*) FILTER (WHERE response = 'no') AS n2
+      FROM cell_populations p LEFT JOIN r ON r.population = p.population_name GROUP BY ALL),
+k AS (SELECT *, greatest(1, floor(n / 2 - 1.959964 * sqrt(n * (n1 + n2 + 1) / 12))::BIGINT) AS k
+      FROM s LEFT JOIN d USING (population))
+SELECT population, n1 AS n_responders, n2 AS n_non_responders,
+       round((all_d[(n + 1) // 2] + all_d[n // 2 + 1]) / 20000, 5) AS shift,
+       all_d[k] / 10000 AS lower, all_d[n + 1 - k] / 10000 AS upper
+FROM k ORDER BY population_id
+"""

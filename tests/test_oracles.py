@@ -31,11 +31,13 @@ CASES = [
     ("orphan_keys", trial_report.orphan_keys, trial_sql.ORPHAN_KEYS),
     ("file_completeness", sheet_jobs.file_completeness, trial_sql.FILE_COMPLETENESS),
     ("midranks", trial_report.midranks, trial_sql.MIDRANKS),
+    ("cohort_cube", trial_report.cohort_cube, trial_sql.COHORT_CUBE),
+    ("responder_shift", trial_report.responder_shift, trial_sql.RESPONDER_SHIFT),
 ]
 
 ORDERED = {"relative_frequencies", "frequencies_with_metadata", "sample_ids", "responder_cohort",
            "baseline_cohort", "samples_per_project", "subjects_by_response", "subjects_by_sex",
-           "midranks"}
+           "midranks", "responder_shift"}
 
 
 def duck(root):
