@@ -28,7 +28,7 @@ def _whole(percentage: str = "percentage"):
     return F.round(F.col(percentage) * SCALE).cast("long")
 
 
-def _every_population(results: DataFrame, populations: DataFrame, counts: list[str]) -> DataFrame:
+def every_population(results: DataFrame, populations: DataFrame, counts: list[str]) -> DataFrame:
     """One row per declared population; those without a result have zero counts."""
     names = populations.select("population_id", F.col("population_name").alias("population"))
     return names.join(results, "population", "left").fillna(0, counts)
@@ -80,7 +80,7 @@ def arm_shift(cohort: DataFrame, populations: DataFrame) -> DataFrame:
     hist = stats.arm_histogram(cohort.where("percentage IS NOT NULL").withColumn("percentage", _whole()), ["population"])
     found = hist.groupBy("population").applyInPandas(
         shift_of, "population string, n_responders long, n_non_responders long, shift double, lower double, upper double")
-    return _every_population(found, populations, ["n_responders", "n_non_responders"])
+    return every_population(found, populations, ["n_responders", "n_non_responders"])
 
 
 # ---------------------------------------------------------------- relabelled subjects
@@ -181,7 +181,7 @@ def subject_permutation_test(cohort: DataFrame, populations: DataFrame, seed: in
     out = known.join(as_far, "population", "left").select(
         "population", "n_responders", "n_non_responders", (F.col("observed") / SCALE).alias("difference"),
         ((F.col("hits") + 1) / (relabellings + 1)).alias("p_value"))
-    return (_every_population(out, populations, ["n_responders", "n_non_responders"])
+    return (every_population(out, populations, ["n_responders", "n_non_responders"])
             .withColumn("significant", F.coalesce(F.col("p_value") < alpha, F.lit(False))))
 
 

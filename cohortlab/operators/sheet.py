@@ -43,16 +43,16 @@ def _text(sheet: DataFrame, name: str):
     return F.lit(None).cast("string")
 
 
-def parse_rows(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
+def parse_rows(sheet: DataFrame, populations: Sequence[str] = POPULATIONS, kept: Sequence[str] = ()) -> DataFrame:
     """Parsed sheet rows plus `_negative` (count columns whose number is below zero).
 
     Absent sheet columns read as NULL so the other checks still run; the
     quality report names them. The parse is staged (clean text, then the whole
     number, then the flags) so that every field is matched and converted once
-    per row. populations names the count columns.
+    per row. populations names the count columns, kept those to take over unread.
     """
     keep = [F.col("source_file"), F.col("line_no").cast("long").alias("line_no"),
-            F.col("landed_at")]
+            F.col("landed_at"), *map(F.col, kept)]
     columns = [*METADATA_COLUMNS, *populations]
     numeric = [c for c in columns if c in NUMERIC_COLUMNS or c in populations]
     cleaned = sheet.select(*keep, *[null_tokens(_text(sheet, c)).alias(f"_t_{c}") for c in columns])
@@ -61,8 +61,10 @@ def parse_rows(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> Da
     # bad_fields lists fields in sheet column order.
     bad = [(c, F.col(f"_t_{c}").isNotNull() & F.col(c).isNull()) for c in numeric]
     negative = [(c, is_negative(f"_t_{c}")) for c in populations]
-    return typed.select("source_file", "line_no", *columns, "landed_at",
-                        array_of_names(bad).alias("bad_fields"), array_of_names(negative).alias("_negative"))
+    # As a generated row, so that filters on the result don't repeat the parse inside them.
+    return typed.select(F.inline(F.array(F.struct(
+        "source_file", "line_no", *columns, "landed_at", *kept, array_of_names(bad).alias("bad_fields"),
+        array_of_names(negative).alias("_negative")))))
 
 
 def parse_count_sheet(sheet: DataFrame) -> DataFrame:
@@ -70,11 +72,13 @@ def parse_count_sheet(sheet: DataFrame) -> DataFrame:
     return parse_rows(sheet).select(*PARSED_COLUMNS)
 
 
-def _row_rule_conditions():
+def _row_rule_conditions(panel: Sequence[str]):
     c = F.col
     counts_null = None
     for p in POPULATIONS:
         counts_null = c(p).isNull() if counts_null is None else counts_null | c(p).isNull()
+    for p in panel:
+        counts_null = counts_null | (F.array_contains("panel", p) & c(p).isNull())
     fields_null = None
     for f in REQUIRED_FIELDS:
         fields_null = c(f).isNull() if fields_null is None else fields_null | c(f).isNull()
@@ -91,9 +95,13 @@ def _row_rule_conditions():
     ]
 
 
-def tag_row_rules(parsed: DataFrame) -> DataFrame:
-    """Add `rule`: the first row rule broken (subject conflicts not yet checked)."""
-    return parsed.withColumn("rule", first_match(_row_rule_conditions()))
+def tag_row_rules(parsed: DataFrame, panel: Sequence[str] = ()) -> DataFrame:
+    """Add `rule`: the first row rule broken (subject conflicts not yet checked).
+
+    panel names count columns that only some sheets have; a row's own `panel`
+    lists those that it must fill.
+    """
+    return parsed.withColumn("rule", first_match(_row_rule_conditions(panel)))
 
 
 def subject_conflict_flags(rows: DataFrame, attributes: Sequence[str] = SUBJECT_ATTRIBUTES):
@@ -220,12 +228,12 @@ def dim_populations(spark, populations: Sequence[str] = POPULATIONS) -> DataFram
 
 
 def counts_long(loadable: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
-    """Five count columns become five rows keyed by (sample_id, population_id), zeros kept."""
+    """Each count column becomes a row keyed by (sample_id, population_id), zeros kept, NULL left out."""
     arr = F.array(*[F.struct(F.lit(i + 1).cast("long").alias("population_id"),
                              F.col(p).cast("long").alias("count"))
                     for i, p in enumerate(populations)])
     return (loadable.select(F.col("sample").alias("sample_id"), F.explode(arr).alias("_c"))
-            .select("sample_id", "_c.population_id", "_c.count"))
+            .select("sample_id", "_c.population_id", "_c.count").where("count IS NOT NULL"))
 
 
 def long_rows(rows: DataFrame, keep: Sequence[str] = (),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortlab.constants import (BASELINE_COHORT, MEAN_COUNT_COHORT, RESPONDER_COHORT,
                                  RESPONSE_VALUES)
 from cohortlab.functions.expressions import round_half_even
-from cohortlab.operators import (approx, cohorts, composition, inference, mixed_model, quality, response_model,
+from cohortlab.operators import (adjusted, approx, cohorts, composition, inference, mixed_model, quality, response_model,
                                  stats, trends)
 from cohortlab.operators.sizing import materialize
 from cohortlab.session import new_work_dir
@@ -244,6 +244,13 @@ def subject_permutation_test(spark: SparkSession, root: str) -> DataFrame:
     return inference.subject_permutation_test(c, t.populations).orderBy("population_id").drop("population_id")
 
 
+def adjusted_response_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Difference between the arms per population with age, sex, timepoint and project held equal."""
+    t, c = _responders(spark, root)
+    ages = t.subjects.select(F.col("subject_id").alias("subject"), "age")
+    return adjusted.adjusted_effect(c, ages, t.populations).orderBy("population_id").drop("population_id")
+
+
 def slice_discoveries(spark: SparkSession, root: str) -> DataFrame:
     """The responder comparison in every project, cohort and timepoint, with false discoveries held down."""
     t, rows = _analysis(spark, root, response=list(RESPONSE_VALUES))
