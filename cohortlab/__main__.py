@@ -16,12 +16,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from cohortlab.plans import loading, report_job, sheet_jobs, stream_jobs, trial_report
+from cohortlab.plans import loading, merging, report_job, sheet_jobs, stream_jobs, trial_report
 from cohortlab.session import build_session
 from cohortlab.sources.store import VersionedStore
 from cohortlab.sources.tables import read_count_sheet
 
-JOB_MODULES = (trial_report, sheet_jobs, stream_jobs)
+JOB_MODULES = (trial_report, sheet_jobs, merging, stream_jobs)
 
 
 def _job(name: str):

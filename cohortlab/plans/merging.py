@@ -1,4 +1,4 @@
-"""Deliveries merged into stored sample tables."""
+"""Deliveries merged into stored sample tables: passing rows by project, and latest versions of any kind."""
 
 from __future__ import annotations
 
@@ -13,6 +13,9 @@ from cohortlab.session import new_work_dir
 from cohortlab.sources.merge_table import MergeTable
 from cohortlab.sources.tables import read_count_sheet
 
+#: Partitions of the latest versions; a merge rewrites those that it has newer rows for.
+BUCKETS = 64
+
 SAMPLE_COLUMNS = ", ".join(f"{c} {'long' if c in NUMERIC_COLUMNS else 'string'}" for c in SHEET_COLUMNS)
 
 
@@ -44,6 +47,26 @@ def merge_months(raw: DataFrame, table: MergeTable) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def current_samples(raw: DataFrame, root: str) -> DataFrame:
+    """Merge a sheet into the stored latest versions under root, whatever rules its rows break, and return them.
+
+    Sheets may come in any order: an earlier delivery never replaces a later one.
+    """
+    latest = sheet.current_sheet_samples(raw).withColumn("bucket", F.pmod(F.xxhash64("sample"), F.lit(BUCKETS)))
+    columns = ", ".join(f"{name} {kind}" for name, kind in latest.dtypes)
+    table = MergeTable(raw.sparkSession, root, columns, key="sample", partition="bucket")
+    table.merge(latest, compared=sheet.PARSED_COLUMNS, order=sheet.ORDER_KEY)
+    return table.read().select(*sheet.PARSED_COLUMNS)
+
+
+def current_sheet_samples(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Latest delivered version of every sample, merged into the stored table under store_root.
+
+    The default is a new folder under the checkpoint root.
+    """
+    return current_samples(read_count_sheet(spark, root), store_root or new_work_dir(spark, "current-samples"))
+
+
 def merge_deliveries(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """What merging each month's deliveries into the stored sample table changed, per project.
 

@@ -2,8 +2,8 @@
 
 The report job reads the stored tables once, writes the analysis table as
 Parquet into the cluster's shared work folder, and derives every result from
-it, each reading only the columns and rows it needs. Results are written as CSV under a new run
-folder that is published only when all of them are complete.
+it, each reading only the columns and rows it needs. Results are written as CSV, one folder each,
+and replace those of the run before once all of them are complete.
 """
 
 from __future__ import annotations
@@ -47,8 +47,8 @@ def run_report(spark: SparkSession, tables_root: str, out_root: str) -> DataFram
     """Compute and write every result; one row per result with the rows written."""
     tables = read_trial_tables(spark, tables_root)
     analysis = stored(composition.analysis_table(tables), "analysis")
-    written = write_report(spark, out_root, report_results(tables, analysis))
-    rows = [(name, int(written["counts"][name])) for name in REPORT_RESULTS]
+    counts = write_report(spark, out_root, report_results(tables, analysis))
+    rows = [(name, counts[name]) for name in REPORT_RESULTS]
     return spark.createDataFrame(rows, "result string, n_rows long")
 
 

@@ -13,8 +13,8 @@ from cohortlab.constants import POPULATIONS, RESPONDER_COHORT
 from cohortlab.functions.expressions import percent_of
 from cohortlab.operators import cohorts, quality, sheet, stats, trends
 from cohortlab.operators.sizing import materialize, stored
-from cohortlab.session import checkpoint_root
-from cohortlab.sources.store import write_csv
+from cohortlab.session import checkpoint_root, new_work_dir
+from cohortlab.sources.store import VersionedStore, write_csv
 from cohortlab.sources.tables import read_count_sheet, read_sheet_files
 
 
@@ -23,14 +23,14 @@ def parse_count_sheet(spark: SparkSession, root: str) -> DataFrame:
     return sheet.parse_count_sheet(read_count_sheet(spark, root))
 
 
-def current_sheet_samples(spark: SparkSession, root: str) -> DataFrame:
-    """Latest delivered version of every sample, as a sample-keyed upsert leaves it."""
-    return sheet.current_sheet_samples(read_count_sheet(spark, root))
+def quarantine_sheet_rows(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Every sheet row that must not load, with the first rule it breaks, as written to the quarantine.
 
-
-def quarantine_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every sheet row that must not load, with the first rule it breaks."""
-    return sheet.quarantine_rows(read_count_sheet(spark, root))
+    store_root names the quarantine (default: a new folder under the checkpoint root).
+    """
+    quarantine = VersionedStore(spark, store_root or new_work_dir(spark, "quarantine"))
+    quarantine.write({"rows": sheet.quarantine_rows(read_count_sheet(spark, root))})
+    return quarantine.read()["rows"]
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -46,16 +46,23 @@ class MergeTable:
         return rows.join(broadcast_if_small(parts.select("merge", "part")), ["merge", "part"], "left_semi").select(
             *self.names)
 
-    def merge(self, updates: DataFrame, compared: Sequence[str]) -> DataFrame:
+    def merge(self, updates: DataFrame, compared: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
         """Put each row of updates in the place of the stored row with its key, or add it.
 
         updates has one row per key, none of them with a NULL key or partition.
+        With order, a row replaces only those before it in these columns, which
+        then have to be among the compared ones.
         Returns one row per changed partition (named by the partition column):
         n_added and n_removed count keys that came or left, n_changed those that
         stayed but differ in one of the compared columns, n_rows what it holds now.
         Partitions without any of these are not written.
         """
-        new, held = stored(updates.select(*self.names), "updates"), self.read()
+        new, held = updates.select(*self.names), self.read()
+        if order:
+            later = held.select(self.key, F.struct(*order).alias("_held")).join(
+                new.select(self.key, F.struct(*order).alias("_new")), self.key).where("_held >= _new")
+            new = new.join(later.select(self.key), self.key, "left_anti")
+        new = stored(new, "updates")
 
         def sides(rows: DataFrame, which: str) -> DataFrame:
             return rows.select(self.key, F.struct(*compared).alias(f"{which}_fields"),

@@ -74,6 +74,13 @@ def test_a_failed_merge_changes_nothing(spark, scratch, monkeypatch):
     assert [r["b_cell"] for r in table.read().collect()] == [1] and files_of(scratch) == before
 
 
+def test_later_versions_stay_whatever_order_sheets_come_in(spark, scratch):
+    versions = [row("a", month=m, counts=(m, 0, 0, 0, 0)) for m in (1, 2, 3)] + [row("b", month=1, project=None)]
+    for i, want in ((1, 2), (0, 2), (2, 3), (1, 3)):
+        got = merging.current_samples(sheet_rows(spark, [versions[i], versions[3]]), scratch).collect()
+        assert {r["sample"]: r["b_cell"] for r in got} == {"a": want, "b": 1}
+
+
 def test_monthly_merges_end_like_one_merge_of_all(spark, scratch):
     rng = random.Random(6)
     rows = [row(f"s{rng.randrange(40)}", f"p{rng.randrange(4)}", rng.randrange(1, 28), rng.randrange(1, 5), line=i,

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.plans import sheet_jobs
+from cohortlab.plans import merging, sheet_jobs
 from cohortlab.sources.tables import read_count_sheet
 
 
@@ -20,7 +20,7 @@ def odd(data_dir):
 def test_sheet_job_invariants(spark, odd):
     n_raw = read_count_sheet(spark, odd).count()
     assert sheet_jobs.parse_count_sheet(spark, odd).count() == n_raw
-    current = sheet_jobs.current_sheet_samples(spark, odd)
+    current = merging.current_sheet_samples(spark, odd)
     assert current.count() == current.select("sample").distinct().count()
     quarantined = sheet_jobs.quarantine_sheet_rows(spark, odd)
     assert quarantined.where(F.col("rule").isNull()).count() == 0

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.plans import report_job, trial_report
-from cohortlab.sources.store import VersionedStore, write_report
+from cohortlab.sources.store import write_report
 from cohortlab.sources.tables import read_trial_tables
 
 
@@ -32,26 +32,30 @@ def test_report_csv_equals_jobs(spark, sf001, scratch):
     out = report_job.run_report(spark, sf001, os.path.join(scratch, "reports"))
     counts = {r["result"]: r["n_rows"] for r in out.collect()}
     assert set(counts) == set(report_job.REPORT_RESULTS)
-    store = VersionedStore(spark, os.path.join(scratch, "reports"))
-    run = store.current()
     for name in report_job.REPORT_RESULTS:
         job = getattr(trial_report, name)(spark, sf001)
         back = spark.read.option("header", True).csv(
-            os.path.join(scratch, "reports", run, name))
+            os.path.join(scratch, "reports", name))
         assert back.columns == job.columns
         assert back.count() == counts[name] == job.count()
         assert _canon(back.collect()) == _canon(job.collect())
 
 
-def test_failed_report_publishes_nothing(spark, sf001, scratch):
+def test_a_report_replaces_the_one_before_unless_it_fails(spark, scratch):
     root = os.path.join(scratch, "reports")
-    good = write_report(spark, root, {"a": spark.range(3)})
-    failing = spark.range(3).select(F.raise_error(F.lit("made-up failure for the test")))
-    with pytest.raises(Exception):
+
+    def outputs():
+        return {name: [r["id"] for r in spark.read.csv(os.path.join(root, name), header=True).collect()]
+                for name in sorted(os.listdir(root))}
+    numbers = spark.range(500).repartition(7)
+    assert write_report(spark, root, {"a": numbers.orderBy("id"), "b": spark.range(1)}) == {"a": 500, "b": 1}
+    assert outputs() == {"a": [str(i) for i in range(500)], "b": ["0"]}
+    failing = spark.range(3).select(F.raise_error(F.lit("made-up failure for the test")).alias("id"))
+    with pytest.raises(Exception, match="made-up failure"):
         write_report(spark, root, {"a": spark.range(2), "b": failing})
-    store = VersionedStore(spark, root)
-    assert store.current() == good["run"]
-    assert store.published_versions() == [good["run"]]
+    assert len(outputs()["a"]) == 500
+    write_report(spark, root, {"a": spark.range(2).orderBy(F.desc("id")), "b": spark.range(1)})
+    assert outputs() == {"a": ["1", "0"], "b": ["0"]}
 
 
 def test_export_by_project(spark, sf001, scratch):
