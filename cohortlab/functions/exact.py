@@ -1,10 +1,12 @@
 """Exact null distribution of the Mann-Whitney U statistic.
 
 With m = min(n1, n2) and M = max(n1, n2) and no ties, the number of arrangements
-with U = u is the coefficient of q**u in prod_{i=1..m} (1 - q**(M+i)) / (1 - q**i)
-(a Gaussian binomial coefficient). Only coefficients up to the observed U are
-needed, so the power series is truncated there. Python integers keep the counts
-exact: with m = 8 they overflow 64 bits once M reaches a few hundred.
+with U <= u is the coefficient of q**u in
+prod_{i=1..m} (1 - q**(M+i)) / (1 - q**i), divided by (1 - q).
+With L a common multiple of 1..m, every factor below the line divides 1 - q**L.
+So the series repeats its pattern every L steps, scaled by binomial
+coefficients, and any one coefficient follows from the first few patterns:
+memory and time depend on the smaller arm only. Python integers keep the counts exact.
 """
 
 from __future__ import annotations
@@ -19,26 +21,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _stride_cumsum(c: np.ndarray, stride: int) -> np.ndarray:
-    """c'[k] = c[k] + c'[k - stride]: division of a power series by (1 - q**stride)."""
-    n = len(c)
-    pad = (-n) % stride
-    if pad:
-        c = np.concatenate([c, np.zeros(pad, dtype=object)])
-    out = np.cumsum(c.reshape(-1, stride), axis=0).reshape(-1)
-    return out[:n]
+def _patterns(m: int, period: int) -> list[int]:
+    """Coefficients of (1 - q**period)**(m+1) / ((1 - q) * prod_{i=1..m} (1 - q**i))."""
+    c = np.zeros((m + 1) * period, dtype=object)
+    c[0] = 1
+    for i in (1, *range(1, m + 1)):
+        c = np.cumsum(c.reshape(-1, i), axis=0).reshape(-1)
+        c[period:] = c[period:] - c[:-period]
+    return c.tolist()
 
 
-def arrangements_up_to(m: int, big_m: int, degree: int) -> np.ndarray:
-    """Counts of arrangements with U = 0..degree for arms of sizes m and big_m."""
-    c = np.zeros(degree + 1, dtype=object)
-    c[0] = 1
+def arrangements_up_to(m: int, big_m: int, u: int) -> int:
+    """Number of arrangements with U of at most u for arms of sizes m and big_m (m the smaller)."""
+    period = math.lcm(*range(1, m + 1))
+    patterns = _patterns(m, period)
+
+    def partitions(n: int) -> int:
+        whole, at = divmod(n, period)
+        return sum(patterns[at + t * period] * math.comb(whole - t + m, m)
+                   for t in range(min(whole, m) + 1))
+
+    # Multiply out prod (1 - q**(big_m + i)), dropping powers beyond u.
+    above = {0: 1}
     for i in range(1, m + 1):
-        c = _stride_cumsum(c, i)
-        s = big_m + i
-        if s <= degree:
-            c[s:] = c[s:] - c[: degree + 1 - s]
-    return c
+        for power, sign in list(above.items()):
+            if power + big_m + i <= u:
+                above[power + big_m + i] = above.get(power + big_m + i, 0) - sign
+    return sum(factor * partitions(u - power) for power, factor in above.items())
 
 
 def exact_p_value(n1: int, n2: int, u1: float) -> float:
@@ -51,10 +60,7 @@ def exact_p_value(n1: int, n2: int, u1: float) -> float:
     degree = int(math.floor(u_low + 1e-9))
     if degree < 0:
         return 0.0
-    counts = arrangements_up_to(m, big_m, degree)
-    total = math.comb(n1 + n2, m)
-    tail = int(sum(counts))
-    return min(1.0, 2 * tail / total)
+    return min(1.0, 2 * arrangements_up_to(m, big_m, degree) / math.comb(n1 + n2, m))
 
 
 @F.pandas_udf(T.DoubleType())

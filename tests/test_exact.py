@@ -1,8 +1,9 @@
 import random
+import tracemalloc
 
 import pytest
 
-from cohortlab.functions.exact import exact_p_value
+from cohortlab.functions.exact import arrangements_up_to, exact_p_value
 
 from helpers import brute_u, exact_p_enumerated
 
@@ -36,3 +37,27 @@ def test_large_other_arm_stays_exact():
     # m = 8 arrangements overflow 64-bit integers for large M; Python integers do not.
     p = exact_p_value(8, 2000, 8000)
     assert 0.0 < p <= 1.0
+
+
+@pytest.mark.parametrize("m,big", [(1, 9), (2, 31), (5, 12), (8, 40), (10, 11)])
+def test_arrangement_counts_match_a_plain_table(m, big):
+    """Either the largest value is in the smaller arm, above all of the other arm, or it isn't."""
+    ways = {(i, 0): {0: 1} for i in range(m + 1)} | {(0, j): {0: 1} for j in range(big + 1)}
+    for i in range(1, m + 1):
+        for j in range(1, big + 1):
+            here = dict(ways[i, j - 1])
+            for u, n in ways[i - 1, j].items():
+                here[u + j] = here.get(u + j, 0) + n
+            ways[i, j] = here
+    total = 0
+    for u in range(m * big + 1):
+        total += ways[m, big].get(u, 0)
+        assert arrangements_up_to(m, big, u) == total
+
+
+def test_memory_does_not_grow_with_the_larger_arm():
+    tracemalloc.start()
+    p = exact_p_value(8, 1_000_000, 2_000_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert 0.0 < p < 0.1 and peak < 4_000_000
