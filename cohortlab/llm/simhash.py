@@ -1,12 +1,13 @@
 """Near-duplicate texts by SimHash fingerprints, compared through pivot distances.
 
 A fingerprint bit is the majority of that bit over the hashes of the text's
-word shingles. Distinct fingerprints meet in groups that agree on all but a few
-of eight byte-wide fields, which any close pair does at least once. Inside a
-group, each fingerprint's Hamming distances to fixed reference fingerprints
-are tabled first. Distances to one reference differ by at most the distance of
-the pair, so pairs whose tables differ by more anywhere are discarded, and the
-survivors' own distance decides.
+word shingles. Hamming distances of every distinct fingerprint to fixed
+reference fingerprints are tabled, byte by byte. Each distance moves by at most
+as many bits as the two bytes differ in, so a close pair has equal distances
+in all but a few bytes: fingerprints meet in groups with equal distances in the
+rest. Inside a group, pairs whose distances over the whole fingerprint differ
+by more than the limit for any reference are discarded, and the survivors' own
+distance decides.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import components, join_roots
@@ -25,6 +26,8 @@ from cohortlab.llm.frames import stored, whole_groups
 
 SEED = 42
 PIVOTS = np.random.default_rng(23).integers(0, 2 ** 64, 16, np.uint64)
+#: References whose distances, taken byte by byte, bring fingerprints together.
+MEETING_PIVOTS = 6
 FIELDS = 8
 
 
@@ -50,6 +53,18 @@ def fingerprint(text: str | None, words: int = 3) -> int:
     return int(np.packbits(2 * ones > count, bitorder="little").view("<u8")[0])
 
 
+def meeting_keys(max_bits: int) -> Column:
+    """Keys of a fingerprint's pivot distances, one for each choice of the bytes that may differ."""
+    def distances(field: int) -> Column:
+        byte = F.shiftrightunsigned("print", 8 * field).bitwiseAND(F.lit(0xFF))
+        return F.array(*(F.bit_count(byte.bitwiseXOR(F.lit(int(p) >> 8 * field & 0xFF)))
+                         for p in PIVOTS[:MEETING_PIVOTS]))
+
+    tables = [distances(f) for f in range(FIELDS)]
+    return F.array(*(F.xxhash64(F.lit(i), *(tables[f] for f in kept))
+                     for i, kept in enumerate(combinations(range(FIELDS), FIELDS - max_bits))))
+
+
 def close_groups(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
     """Within each group, link every fingerprint to the smallest one it connects with."""
     for block, bounds in whole_groups(batches, ["key"]):
@@ -84,9 +99,9 @@ def simhash_groups(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFr
 
     Fingerprints at max_bits or fewer differing bits link, whatever the texts;
     component_id is the smallest doc_id reachable over links. Every linked pair
-    is found: with max_bits of 8 fields touched at most, the rest agree. Equal
-    fingerprints count as one, so a text copied millions of times is compared
-    once. Null and empty texts have fingerprint zero.
+    is found: it differs in max_bits of 8 bytes at most, and the pivot distances
+    of the others are equal. Equal fingerprints count as one, so a text copied
+    millions of times is compared once. Null and empty texts have fingerprint zero.
     """
     if not 0 <= max_bits < FIELDS:
         raise ValueError(f"max_bits must be from 0 to {FIELDS - 1}")
@@ -98,10 +113,7 @@ def simhash_groups(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFr
 
     rows = stored(docs.select("doc_id", prints(F.coalesce("text", F.lit(""))).alias("print")), "prints")
     distinct = stored(rows.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct")
-    masks = [sum(0xFF << (8 * f) for f in kept) for kept in combinations(range(FIELDS), FIELDS - max_bits)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keys = F.array(*(F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)))
-    links = (distinct.select("print", F.explode(keys).alias("key"))
+    links = (distinct.select("print", F.explode(meeting_keys(max_bits)).alias("key"))
              .repartition("key").sortWithinPartitions("key")
              .mapInArrow(lambda batches: close_groups(batches, max_bits), "a long, b long"))
     near = components(links)
