@@ -118,13 +118,14 @@ def duplicate_samples(sheet: DataFrame) -> DataFrame:
     """Sample ids on two or more rows: rows, distinct versions, files, first and last landing."""
     parsed = parse_rows(sheet).where(F.col("sample").isNotNull())
     version = F.struct(*[F.col(x) for x in SHEET_COLUMNS])
-    return (parsed.groupBy("sample")
+    # Counting versions repeats whole rows, so samples on one row are left out first.
+    repeated = parsed.groupBy("sample").agg(F.count(F.lit(1)).alias("n")).where("n >= 2")
+    return (parsed.join(repeated, "sample", "left_semi").groupBy("sample")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_distinct(version).alias("n_versions"),
                  F.count_distinct("source_file").alias("n_files"),
                  F.min("landed_at").alias("first_landed_at"),
-                 F.max("landed_at").alias("last_landed_at"))
-            .where(F.col("n_rows") >= 2))
+                 F.max("landed_at").alias("last_landed_at")))
 
 
 def domain_violations(sheet: DataFrame) -> DataFrame:
