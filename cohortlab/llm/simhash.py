@@ -53,16 +53,11 @@ def fingerprint(text: str | None, words: int = 3) -> int:
     return int(np.packbits(2 * ones > count, bitorder="little").view("<u8")[0])
 
 
-def meeting_keys(max_bits: int) -> Column:
-    """Keys of a fingerprint's pivot distances, one for each choice of the bytes that may differ."""
-    def distances(field: int) -> Column:
-        byte = F.shiftrightunsigned("print", 8 * field).bitwiseAND(F.lit(0xFF))
-        return F.array(*(F.bit_count(byte.bitwiseXOR(F.lit(int(p) >> 8 * field & 0xFF)))
-                         for p in PIVOTS[:MEETING_PIVOTS]))
-
-    tables = [distances(f) for f in range(FIELDS)]
-    return F.array(*(F.xxhash64(F.lit(i), *(tables[f] for f in kept))
-                     for i, kept in enumerate(combinations(range(FIELDS), FIELDS - max_bits))))
+def pivot_distances(field: int) -> Column:
+    """Distances of one byte of a fingerprint to that byte of the references, as digits of one number."""
+    byte = F.shiftrightunsigned("print", 8 * field).bitwiseAND(F.lit(0xFF))
+    return sum((F.bit_count(byte.bitwiseXOR(F.lit(int(p) >> 8 * field & 0xFF))) * 9 ** i
+                for i, p in enumerate(PIVOTS[:MEETING_PIVOTS])), F.lit(0)).cast("int")
 
 
 def close_groups(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
@@ -112,8 +107,12 @@ def simhash_groups(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFr
         return type(texts)(found.view(np.int64))
 
     rows = stored(docs.select("doc_id", prints(F.coalesce("text", F.lit(""))).alias("print")), "prints")
-    distinct = stored(rows.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct")
-    links = (distinct.select("print", F.explode(meeting_keys(max_bits)).alias("key"))
+    distinct = stored(rows.groupBy("print").agg(F.min("doc_id").alias("first"))
+                      .withColumns({f"near_{f}": pivot_distances(f) for f in range(FIELDS)}), "distinct")
+    # One key for each choice of the bytes that may differ.
+    keys = F.array(*(F.xxhash64(F.lit(i), *(f"near_{f}" for f in kept))
+                     for i, kept in enumerate(combinations(range(FIELDS), FIELDS - max_bits))))
+    links = (distinct.select("print", F.explode(keys).alias("key"))
              .repartition("key").sortWithinPartitions("key")
              .mapInArrow(lambda batches: close_groups(batches, max_bits), "a long, b long"))
     near = components(links)
