@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.constants import POPULATIONS, RESPONDER_COHORT
+from cohortlab.constants import METADATA_COLUMNS, POPULATIONS, RESPONDER_COHORT
 from cohortlab.functions.expressions import percent_of
 from cohortlab.operators import cohorts, quality, sheet, stats, trends
+from cohortlab.operators.dependencies import dependencies
 from cohortlab.operators.sizing import materialize, stored
 from cohortlab.session import checkpoint_root, new_work_dir
 from cohortlab.sources.store import VersionedStore, write_csv
@@ -190,3 +191,10 @@ def sheet_landing_days(spark: SparkSession, root: str) -> DataFrame:
 def lab_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     """Arrival delay of delivered sheet files per lab and month."""
     return quality.lab_arrival_lag(read_sheet_files(spark, root))
+
+
+def sheet_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns of the count sheet nearly determine others, and how many rows break that."""
+    columns = ["source_file", *METADATA_COLUMNS]
+    parsed = sheet.parse_rows(read_count_sheet(spark, root)).select(columns)
+    return dependencies(stored(parsed, "dependency-columns"), columns)
