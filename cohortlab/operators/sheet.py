@@ -145,15 +145,17 @@ def quarantine_rows(sheet: DataFrame) -> DataFrame:
 def latest_per_sample(rows: DataFrame, columns: Sequence[str] = PARSED_COLUMNS) -> DataFrame:
     """One row per non-NULL sample: the row with the greatest (landed_at, source_file, line_no).
 
-    A map-side-combining max_by keyed by sample, so the result does not depend
-    on reading order and exact repeats collapse to one row.
+    The result does not depend on reading order, and exact repeats collapse to
+    one row. Most samples have one row, so combining before the shuffle would
+    only sort every row once more; a sample's rows meet in one task, which keeps
+    one of them at a time. The result stays distributed by sample.
     """
-    cols = list(columns)
+    rest = [c for c in columns if c != "sample"]
     key = F.struct(*[F.col(k) for k in ORDER_KEY])
-    return (rows.where(F.col("sample").isNotNull())
-            .groupBy("sample")
-            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), key).alias("_row"))
-            .select(*[F.col(f"_row.{c}").alias(c) for c in cols]))
+    return (rows.where(F.col("sample").isNotNull()).select("sample", *dict.fromkeys([*rest, *ORDER_KEY]))
+            .repartition("sample").groupBy("sample")
+            .agg(F.max_by(F.struct(*[F.col(c) for c in rest]), key).alias("_row"))
+            .select(*["sample" if c == "sample" else F.col(f"_row.{c}").alias(c) for c in columns]))
 
 
 def merge_latest(current: DataFrame | None, updates: DataFrame,
