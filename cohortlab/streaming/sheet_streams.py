@@ -1,10 +1,10 @@
 """Structured Streaming over landed count-sheet files.
 
 Sheet rows arrive as files in a landing folder. The streams here parse and
-check each row as it lands, keep the current version of every sample in
-Spark's state store (a max_by aggregation keyed by sample, so a late file
-never overrides a newer delivery), and sink their updates through
-foreachBatch into per-batch folders.
+check each row as it lands and sink their updates through foreachBatch into
+per-batch folders: of each sample, the batch's latest row. The latest one of
+all batches is current, so a late file never overrides a newer delivery, and
+a restart has no state to load but the files already written.
 
 Exactly-once: every query has a checkpoint; a re-run batch after a failure
 gets the same batch id and overwrites its own folder (and reads only what
@@ -89,7 +89,7 @@ class CurrentRows:
         return self.changes.read().where(F.col(BATCH_COLUMN) == int(batch_id)).drop(BATCH_COLUMN)
 
     def replaced(self, batch_id: int) -> DataFrame:
-        """What the samples that this batch changed held before it."""
+        """What the samples that this batch has rows of held before it."""
         return self.before(batch_id).join(self.changed(batch_id).select("sample"), "sample", "left_semi")
 
     def before(self, batch_id: int | None = None, snapshots_before: int | None = None) -> DataFrame:
@@ -97,13 +97,13 @@ class CurrentRows:
         limit = batch_id if snapshots_before is None else snapshots_before
         bases = [b for b in self.snapshots.complete() if limit is None or b < limit]
         base = max(bases, default=-1)
-        rows = self.changes.read().where(F.col(BATCH_COLUMN) > base)
-        if batch_id is not None:
-            rows = rows.where(F.col(BATCH_COLUMN) < int(batch_id))
+        read = [b for b in self.changes.complete() if b > base and (batch_id is None or b < int(batch_id))]
+        rows = self.changes.read().where(F.col(BATCH_COLUMN).isin(read))
         if base >= 0:
             rows = rows.unionByName(self.snapshots.read().where(F.col(BATCH_COLUMN) == base))
         columns = [c for c in rows.columns if c != BATCH_COLUMN]
-        return sheet.latest_per_sample(rows, columns)
+        # A batch and a snapshot have one row per sample each.
+        return sheet.latest_per_sample(rows, columns) if len(read) + (base >= 0) > 1 else rows.select(*columns)
 
 
 def sheet_stream(spark: SparkSession, source: str, schema: T.StructType | None = None,
@@ -165,8 +165,7 @@ class SheetIngest:
 
     Row rules are those of the batch quarantine except the subject-conflict
     check, which needs every row of a subject and so cannot be decided on
-    arrival. The latest row per sample lives in Spark's state store; each
-    micro-batch writes the rows of the samples it changed, and the responder
+    arrival. Each micro-batch writes its latest row per sample, and the responder
     comparison is kept as a histogram updated by deltas (new rows added,
     replaced rows removed).
     """
@@ -193,15 +192,17 @@ class SheetIngest:
         bad = tagged.where(F.col("rule").isNotNull()).select(
             "source_file", "line_no", "sample", "subject", "rule", "landed_at")
         good = tagged.where(F.col("rule").isNull()).select(*sheet.PARSED_COLUMNS)
-        latest = sheet.latest_per_sample(good)
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
-            self.current.upsert(batch, batch_id)
+            self.current.upsert(sheet.latest_per_sample(batch), batch_id)
             if frequencies:
                 self.freq_log.write(_frequency_rows(self.current.changed(batch_id)), batch_id)
             if comparison:
-                delta = (cohort_histogram(self.current.changed(batch_id), 1)
-                         .unionByName(cohort_histogram(self.current.replaced(batch_id), -1))
+                # A late file's rows may be older than those held, which then stay.
+                held, changed = self.current.replaced(batch_id), self.current.changed(batch_id)
+                now = sheet.latest_per_sample(held.unionByName(changed)) if batch_id else changed
+                delta = (cohort_histogram(now, 1)
+                         .unionByName(cohort_histogram(held, -1))
                          .groupBy("population", "value")
                          .agg(F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b"))
                          .where((F.col("n_a") != 0) | (F.col("n_b") != 0)))
@@ -211,7 +212,7 @@ class SheetIngest:
         queries = [
             _start(bad, f"{self.work}/_checkpoints/quarantine", self.quarantine_log.write,
                    "append", available_now),
-            _start(latest, f"{self.work}/_checkpoints/current", upsert, "update", available_now),
+            _start(good, f"{self.work}/_checkpoints/current", upsert, "append", available_now),
         ]
         if available_now:
             _run(queries)

@@ -1,7 +1,9 @@
 """Streams over landed sheet files: restarts change nothing, results equal batch jobs."""
 
+import datetime as dt
 import os
 
+from helpers import sheet_rows, two_arm_rows
 from pyspark.sql import functions as F
 
 from cohortlab.operators import sheet
@@ -87,3 +89,21 @@ def test_many_small_batches_with_restart(spark, sf01, scratch):
     assert _rows(ingest.current_rows(), cols) == _rows(expected_rows, cols)
     batch_cmp = sheet_jobs.sheet_comparison(expected_rows).collect()
     assert [tuple(r) for r in ingest.comparison().collect()] == [tuple(r) for r in batch_cmp]
+
+
+def test_older_delivery_in_a_later_batch_changes_nothing(spark, scratch):
+    """Made-up rows: a sample's older row lands after its newer one."""
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    first, older, other = (dict(two_arm_rows()[i], landed_at=dt.datetime(2025, m, 1)) for i, m in ((0, 3), (0, 1), (1, 2)))
+    older["b_cell"] = "999"
+    for i, rows in enumerate(([first], [older, other])):
+        raw = sheet_rows(spark, rows)
+        raw.write.parquet(os.path.join(landing, str(i)))
+        ingest = sheet_streams.SheetIngest(spark, landing + "/*", work, schema=raw.schema)
+        ingest.run(frequencies=True, comparison=True)
+    want = sheet.loadable_rows(sheet_rows(spark, [first, older, other]), check_subjects=False)
+    cols = ["sample", "population", "count", "total_count", "percentage"]
+    assert _rows(ingest.frequencies(), cols) == _rows(sheet_jobs.sheet_frequencies(want), cols)
+    assert ingest.comparison().collect() == sheet_jobs.sheet_comparison(want).collect()
+    # A restart loads no state: the files already written hold all that is needed.
+    assert not os.path.exists(os.path.join(work, "_checkpoints", "current", "state"))
