@@ -142,8 +142,9 @@ CURRENT_SCHEMA = ", ".join(
     + ["landed_at timestamp_ntz", "bad_fields array<string>"])
 QUARANTINE_SCHEMA = ("source_file string, line_no bigint, sample string, subject string, "
                      "rule string, landed_at timestamp_ntz")
-FREQ_SCHEMA = ("sample string, population string, count bigint, total_count bigint, "
-               "percentage double, landed_at timestamp_ntz, source_file string, line_no bigint")
+FREQ_SCHEMA = ("sample string, total_count bigint, "
+               "shares array<struct<population string, count bigint, percentage double>>, "
+               "landed_at timestamp_ntz, source_file string, line_no bigint")
 
 
 HIST_SCHEMA = "population string, value double, n_a bigint, n_b bigint"
@@ -245,7 +246,11 @@ class SheetIngest:
         return long.select("sample", "population", "count", "subject", "landed_at")
 
     def frequencies(self) -> DataFrame:
-        return (self.freq_log.latest(["sample", "population"], list(sheet.ORDER_KEY))
+        """Each current sample's count and percentage of every population."""
+        rows = self.freq_log.read().drop(BATCH_COLUMN)
+        if len(self.freq_log.complete()) > 1:
+            rows = sheet.latest_per_sample(rows, rows.columns)
+        return (rows.select("sample", "total_count", F.inline("shares"))
                 .select("sample", "population", "count", "total_count", "percentage"))
 
     def comparison(self) -> DataFrame:
@@ -258,10 +263,12 @@ class SheetIngest:
 
 
 def _frequency_rows(batch: DataFrame) -> DataFrame:
-    long = sheet.long_rows(batch, ["sample", "landed_at", "source_file", "line_no"])
-    return long.select("sample", "population", "count", "total_count",
-                       percent_of("count", "total_count").alias("percentage"),
-                       "landed_at", "source_file", "line_no")
+    """One row per sample with the shares of its populations."""
+    total = sum((F.col(p) for p in POPULATIONS[1:]), F.col(POPULATIONS[0]))
+    shares = F.array(*[F.struct(F.lit(p).alias("population"), F.col(p).alias("count"),
+                                percent_of(p, "total_count").alias("percentage")) for p in POPULATIONS])
+    return batch.withColumn("total_count", total).select(
+        "sample", "total_count", shares.alias("shares"), "landed_at", "source_file", "line_no")
 
 
 def quality_monitor(spark: SparkSession, source: str, work_dir: str,
