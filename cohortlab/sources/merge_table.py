@@ -68,7 +68,9 @@ class MergeTable:
             return rows.select(self.key, F.struct(*compared).alias(f"{which}_fields"),
                                F.col(self.partition).cast("string").alias(f"{which}_part"))
 
-        old = held.join(new.select(self.key), self.key, "left_semi")
+        # Only keys are shuffled to find the stored rows that come again; the rows themselves stay where they are.
+        again = broadcast_if_small(materialize(new.select(self.key).join(held.select(self.key), self.key, "left_semi")))
+        old = held.join(again, self.key, "left_semi")
         both = sides(new, "new").join(sides(old, "old"), self.key, "left")
         stays = F.col("new_part").eqNullSafe(F.col("old_part"))
         events = both.select(F.inline(F.array(
@@ -83,18 +85,18 @@ class MergeTable:
             .join(before.select("part", F.col("n_rows").alias("_held")), "part", "left")
             .withColumn("n_rows", F.coalesce("_held", F.lit(0)) + F.col("n_added") - F.col("n_removed")).drop("_held"))
         if not report.isEmpty():
-            self._rewrite(new, held, before, report)
+            self._rewrite(new, held, again, before, report)
         return report.withColumnRenamed("part", self.partition)
 
-    def _rewrite(self, new: DataFrame, held: DataFrame, before: DataFrame, report: DataFrame) -> None:
+    def _rewrite(self, new: DataFrame, held: DataFrame, again: DataFrame, before: DataFrame, report: DataFrame) -> None:
         merge = new_version_id()
         folder = f"{self.root}/rows/merge={merge}"
         touched = broadcast_if_small(report.select(F.col("part").alias(self.partition)))
-        kept = held.join(touched, self.partition, "left_semi").join(new.select(self.key), self.key, "left_anti")
+        kept = held.join(touched, self.partition, "left_semi").join(again, self.key, "left_anti")
         rows = kept.unionByName(new.join(touched, self.partition, "left_semi")).select(*self.names)
         try:
-            # Equal ranges: a partition with many rows is written by many tasks.
-            (rows.withColumn("part", F.col(self.partition).cast("string")).repartitionByRange("part", self.key)
+            # Adaptive execution lets many tasks write a partition with many rows.
+            (rows.withColumn("part", F.col(self.partition).cast("string")).hint("rebalance", "part")
              .write.partitionBy("part").parquet(folder))
             current = before.join(report, "part", "left_anti").unionByName(
                 report.where("n_rows > 0").select("part", F.lit(merge).alias("merge"), "n_rows"))
