@@ -179,9 +179,12 @@ def passing_rows(sheet: DataFrame, check_subjects: bool = True) -> DataFrame:
     return tagged.where(F.col("rule").isNull()).select(*PARSED_COLUMNS)
 
 
-def loadable_rows(sheet: DataFrame, check_subjects: bool = True) -> DataFrame:
-    """For each sample, its latest row among the rows that pass every rule."""
-    return latest_per_sample(passing_rows(sheet, check_subjects))
+def loadable_rows(sheet: DataFrame, check_subjects: bool = True, columns: Sequence[str] = PARSED_COLUMNS) -> DataFrame:
+    """For each sample, its latest row among the rows that pass every rule.
+
+    Whole rows are sorted and shuffled to find it, so name only the columns that are needed.
+    """
+    return latest_per_sample(passing_rows(sheet, check_subjects), columns)
 
 
 # ------------------------------------------------------------------ normalisation
