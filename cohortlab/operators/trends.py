@@ -126,7 +126,9 @@ def corrections(passing: DataFrame, names: Sequence[str]) -> DataFrame:
     columns = ["response", "condition", "treatment", "sample_type", *names]
     key = F.struct(*[F.col(k) for k in sheet.ORDER_KEY])
     row = F.struct(*[F.col(c) for c in columns])
-    ends = (passing.where(F.col("sample").isNotNull()).groupBy("sample")
+    # Most samples have one row, so combining before the shuffle would only sort every row once more.
+    ends = (passing.where(F.col("sample").isNotNull()).select("sample", *dict.fromkeys([*columns, *sheet.ORDER_KEY]))
+            .repartition("sample").groupBy("sample")
             .agg(F.min_by(row, key).alias("before"), F.max_by(row, key).alias("after")))
     total = {w: sum((F.col(f"{w}.{p}") for p in names), F.lit(0)) for w in ("before", "after")}
     shares = F.array(*[F.struct(F.lit(p).alias("population"), *[
