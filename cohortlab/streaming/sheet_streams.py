@@ -92,8 +92,12 @@ class CurrentRows:
         """What the samples that this batch has rows of held before it."""
         return self.before(batch_id).join(self.changed(batch_id).select("sample"), "sample", "left_semi")
 
-    def before(self, batch_id: int | None = None, snapshots_before: int | None = None) -> DataFrame:
-        """Each sample's row as earlier batches left it (default: all batches)."""
+    def before(self, batch_id: int | None = None, snapshots_before: int | None = None,
+               columns: Sequence[str] | None = None) -> DataFrame:
+        """Each sample's row as earlier batches left it (default: all batches).
+
+        Merging moves whole rows, so name the columns when only some are needed.
+        """
         limit = batch_id if snapshots_before is None else snapshots_before
         bases = [b for b in self.snapshots.complete() if limit is None or b < limit]
         base = max(bases, default=-1)
@@ -101,7 +105,7 @@ class CurrentRows:
         rows = self.changes.read().where(F.col(BATCH_COLUMN).isin(read))
         if base >= 0:
             rows = rows.unionByName(self.snapshots.read().where(F.col(BATCH_COLUMN) == base))
-        columns = [c for c in rows.columns if c != BATCH_COLUMN]
+        columns = columns or [c for c in rows.columns if c != BATCH_COLUMN]
         # A batch and a snapshot have one row per sample each.
         return sheet.latest_per_sample(rows, columns) if len(read) + (base >= 0) > 1 else rows.select(*columns)
 
@@ -233,16 +237,17 @@ class SheetIngest:
         hist = materialize(self.histogram(through_batch=batch_id))
         return stats.compare_from_histogram(hist, populations_frame(self.spark))
 
-    def current_rows(self) -> DataFrame:
+    def current_rows(self, columns: Sequence[str] | None = None) -> DataFrame:
         """Each sample's current passing row (greatest landed_at, source_file, line_no)."""
-        return self.current.before()
+        return self.current.before(columns=columns)
 
     def quarantined(self) -> DataFrame:
         return self.quarantine_log.read().drop(BATCH_COLUMN)
 
     def long_counts(self) -> DataFrame:
         """One row per (sample, population) of the current rows, zeros kept."""
-        long = sheet.long_rows(self.current_rows(), ["sample", "subject", "landed_at"])
+        keep = ["sample", "subject", "landed_at"]
+        long = sheet.long_rows(self.current_rows([*keep, *POPULATIONS]), keep)
         return long.select("sample", "population", "count", "subject", "landed_at")
 
     def frequencies(self) -> DataFrame:

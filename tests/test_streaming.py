@@ -105,5 +105,7 @@ def test_older_delivery_in_a_later_batch_changes_nothing(spark, scratch):
     cols = ["sample", "population", "count", "total_count", "percentage"]
     assert _rows(ingest.frequencies(), cols) == _rows(sheet_jobs.sheet_frequencies(want), cols)
     assert ingest.comparison().collect() == sheet_jobs.sheet_comparison(want).collect()
+    named = ["sample", "b_cell"]
+    assert ingest.current_rows(named).columns == named and _rows(ingest.current_rows(named), named) == _rows(want, named)
     # A restart loads no state: the files already written hold all that is needed.
     assert not os.path.exists(os.path.join(work, "_checkpoints", "current", "state"))
